@@ -131,7 +131,7 @@ def utc_weekday(ms: str | Column) -> Column:
 
 def utc_instant(ms: str | Column) -> Column:
     """Epoch milliseconds as a zone-free timestamp holding the UTC wall-clock time."""
-    return F.timestampadd("MILLISECOND", as_col(ms), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.timestamp_add("MILLISECOND", as_col(ms), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def iso_utc_text(ms: str | Column) -> Column:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from decimal import Decimal
 
 import duckdb
+import numpy as np
 import pandas as pd
+from pyspark.sql import Row
 
 TABLES = ("trades", "trade_files", "markets", "bar_requests", "stored_bars")
 
@@ -25,6 +28,18 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, Row):
+        v = v.asDict(recursive=True)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, np.ndarray):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return v.to_pydatetime()
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, Decimal):
@@ -41,25 +56,42 @@ def _norm(v):
     return v
 
 
+def _as_date(v):
+    if isinstance(v, datetime.datetime):
+        return v.date() if v.time() == datetime.time(0) else v
+    return v
+
+
 def _close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, datetime.date) and isinstance(b, datetime.date):
+        if not isinstance(a, datetime.datetime) or not isinstance(b, datetime.datetime):
+            return _as_date(a) == _as_date(b)
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
-    if isinstance(a, (list, tuple)) or isinstance(b, (list, tuple)):
-        return list(a) == list(b)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(
+            _close(x, y, rel, abs_tol) if not (isinstance(x, tuple) and len(x) == 2 and isinstance(x[0], str))
+            else (x[0] == y[0] and _close(x[1], y[1], rel, abs_tol))
+            for x, y in zip(a, b)
+        )
     return str(a) == str(b) if type(a) is not type(b) else a == b
 
 
 def rows_of(df: pd.DataFrame, cols) -> list[tuple]:
     out = []
     for rec in df[list(cols)].itertuples(index=False):
-        out.append(tuple(_norm(v) if not isinstance(v, (list,)) else list(v) for v in rec))
+        out.append(tuple(_norm(v) for v in rec))
     return out
 
 
 def _key(row):
-    return tuple((x is None, str(type(x).__name__), x if not isinstance(x, list) else str(x)) for x in row)
+    return tuple(
+        (x is None, 0 if isinstance(x, (int, float)) else 1,
+         x if isinstance(x, (int, float)) else str(_as_date(x)))
+        for x in row
+    )
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, rel=1e-9) -> None:
