@@ -51,8 +51,10 @@ def merge_partial_bars(
     bin_col: str = "bin",
     out_bin: str = "bin",
     count_col: str | None = None,
+    parts_col: str | None = None,
 ) -> DataFrame:
-    """Merge partial bars into bars ``factor`` times as long (bin ``floor(bin / factor)``)."""
+    """Merge partial bars into bars ``factor`` times as long (bin ``floor(bin / factor)``).
+    ``parts_col`` names a column counting the partial bars merged into each bar."""
     aggs: list[Column] = [
         F.min("_first").alias("_first"),
         F.max("_last").alias("_last"),
@@ -66,6 +68,8 @@ def merge_partial_bars(
     ]
     if count_col:
         aggs.append(F.sum(count_col).alias(count_col))
+    if parts_col:
+        aggs.append(F.count(F.lit(1)).cast("int").alias(parts_col))
     return partial.groupBy(*by, floor_div_long(bin_col, factor).alias(out_bin)).agg(*aggs)
 
 

@@ -278,7 +278,7 @@ def fee_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # DuckDB statements stating what the jobs above return.
-_NORM_SQL = "upper(trim({c}, ' \t\n\r'))"
+_NORM_SQL = "upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
 _DAY_SQL = "(DATE '1970-01-01' + CAST(floor({ms} / 86400000) AS INTEGER))"
 _EXT_SQL = "regexp_extract({p}, '[^.]*$')"
 
