@@ -142,3 +142,11 @@ def iso_utc_text(ms: str | Column) -> Column:
 def epoch_ms_of(ts: str | Column) -> Column:
     """Whole epoch milliseconds of a timestamp, rounded down."""
     return floor_div_long(F.unix_micros(as_col(ts)), 1000)
+
+
+def floor_div_by(x: str | Column, quantity: str | Column) -> Column:
+    """Exact ``floor(x / quantity)`` for a per-row positive ``quantity`` column, at eight
+    decimals, as a bigint. Null when either side is null."""
+    xd = as_col(x).cast(MEASURE_TYPE)
+    qd = as_col(quantity).try_cast(MEASURE_TYPE)
+    return F.call_function("div", xd - F.pmod(xd, qd), qd).cast("bigint")
