@@ -1,4 +1,4 @@
-"""Pandas functions that Spark runs inside tasks (``applyInPandas``).
+"""Pandas and numpy functions that Spark runs inside tasks (``applyInPandas``).
 
 They use only numpy and pandas, and this module is registered to be pickled by value, so
 executors run them without having the package installed.
@@ -21,4 +21,130 @@ def ewma_variance(pdf: pd.DataFrame, decay: float, value: str, out: str) -> pd.D
     return pdf.assign(**{out: np.sqrt(variance.to_numpy())})
 
 
+def _first_close(totals_from, n: int, start: int) -> int:
+    """First index j >= start whose running totals since ``start`` close a bar, or -1.
+
+    ``totals_from(start, end)`` returns a boolean array over ``[start, end)`` marking where a bar
+    started at ``start`` would close. The search looks ahead in growing windows, so finding a
+    bar of length L costs O(L) work rather than a pass over the rest of the series.
+    """
+    width = 64
+    while True:
+        end = min(n, start + width)
+        hit = np.flatnonzero(totals_from(start, end))
+        if hit.size:
+            return start + int(hit[0])
+        if end == n:
+            return -1
+        width *= 4
+
+
+def _number_bars(n: int, closes_at) -> np.ndarray:
+    out = np.empty(n, dtype=np.int64)
+    start, bar = 0, 0
+    while start < n:
+        close = _first_close(closes_at, n, start)
+        stop = n if close < 0 else close + 1
+        out[start:stop] = bar
+        start, bar = stop, bar + 1
+    return out
+
+
+def imbalance_bar_numbers(signed: np.ndarray, threshold: float) -> np.ndarray:
+    """Bar number of each trade for imbalance bars: a bar closes at, and including, the first
+    trade where the absolute running sum of ``signed`` since the bar's start reaches
+    ``threshold``; the next trade starts a new bar."""
+    return _number_bars(
+        len(signed), lambda s, e: np.abs(np.cumsum(signed[s:e])) >= threshold
+    )
+
+
+def runs_bar_numbers(buys: np.ndarray, sells: np.ndarray, threshold: float) -> np.ndarray:
+    """Bar number of each trade for runs bars: a bar closes at, and including, the first trade
+    where the larger of its running buy and sell totals reaches ``threshold``."""
+    return _number_bars(
+        len(buys),
+        lambda s, e: np.maximum(np.cumsum(buys[s:e]), np.cumsum(sells[s:e])) >= threshold,
+    )
+
+
+def adaptive_imbalance_bar_numbers(
+    signs: np.ndarray, initial_length: float, alpha: float, min_threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Tick imbalance bars with an adaptive threshold.
+
+    A bar closes once |sum of signs| reaches E[T] * |E[b]|, where E[T] (expected bar length) and
+    E[b] (expected sign) are exponentially weighted averages, with weight ``alpha``, of the
+    lengths and mean signs of earlier bars. E[T] starts at ``initial_length`` and E[b] at the mean
+    sign of the first ``initial_length`` trades. The threshold never drops below
+    ``min_threshold``. Returns the bar number and the threshold in force for each trade.
+    """
+    n = len(signs)
+    bars = np.empty(n, dtype=np.int64)
+    limits = np.empty(n, dtype=np.float64)
+    expected_len = float(initial_length)
+    head = signs[: max(1, int(initial_length))]
+    expected_sign = float(np.mean(head)) if len(head) else 0.0
+    start, bar = 0, 0
+    while start < n:
+        limit = max(min_threshold, expected_len * abs(expected_sign))
+        close = _first_close(lambda s, e: np.abs(np.cumsum(signs[s:e])) >= limit, n, start)
+        stop = n if close < 0 else close + 1
+        bars[start:stop] = bar
+        limits[start:stop] = limit
+        expected_len = alpha * (stop - start) + (1 - alpha) * expected_len
+        expected_sign = alpha * float(np.mean(signs[start:stop])) + (1 - alpha) * expected_sign
+        start, bar = stop, bar + 1
+    return bars, limits
+
+
+def _closed_flags(bar_no: np.ndarray, last_closed: bool) -> np.ndarray:
+    closed = np.ones(len(bar_no), dtype=bool)
+    if len(bar_no) and not last_closed:
+        closed[bar_no == bar_no[-1]] = False
+    return closed
+
+
+def _weights(pdf: pd.DataFrame, weight: str | None) -> np.ndarray:
+    if weight is None:
+        return np.ones(len(pdf))
+    return pdf[weight].fillna(0.0).to_numpy(dtype=np.float64)
+
+
+def label_imbalance_bars(pdf: pd.DataFrame, weight: str | None, threshold: float) -> pd.DataFrame:
+    """Add ``bar_no`` and ``closed`` to one market's trades (``sign`` and, when given, the weight
+    column) for imbalance bars, after putting them in tick order."""
+    pdf = pdf.sort_values(["timestamp", "seq"], kind="stable").reset_index(drop=True)
+    signed = pdf["sign"].to_numpy(dtype=np.float64) * _weights(pdf, weight)
+    bar_no = imbalance_bar_numbers(signed, threshold)
+    reached = bool(len(bar_no)) and abs(float(signed[bar_no == bar_no[-1]].sum())) >= threshold
+    return pdf.assign(bar_no=bar_no, closed=_closed_flags(bar_no, reached))
+
+
+def label_runs_bars(pdf: pd.DataFrame, weight: str | None, threshold: float) -> pd.DataFrame:
+    """Add ``bar_no`` and ``closed`` to one market's trades for runs bars, in tick order."""
+    pdf = pdf.sort_values(["timestamp", "seq"], kind="stable").reset_index(drop=True)
+    signs, w = pdf["sign"].to_numpy(), _weights(pdf, weight)
+    buys, sells = np.where(signs == 1, w, 0.0), np.where(signs == -1, w, 0.0)
+    bar_no = runs_bar_numbers(buys, sells, threshold)
+    reached = True
+    if len(bar_no):
+        last = bar_no == bar_no[-1]
+        reached = max(buys[last].sum(), sells[last].sum()) >= threshold
+    return pdf.assign(bar_no=bar_no, closed=_closed_flags(bar_no, reached))
+
+
+def label_adaptive_imbalance_bars(
+    pdf: pd.DataFrame, initial_length: float, alpha: float, min_threshold: float
+) -> pd.DataFrame:
+    """Add ``bar_no``, ``threshold`` and ``closed`` for adaptive tick imbalance bars."""
+    pdf = pdf.sort_values(["timestamp", "seq"], kind="stable").reset_index(drop=True)
+    signs = pdf["sign"].to_numpy(dtype=np.float64)
+    bar_no, limits = adaptive_imbalance_bar_numbers(signs, initial_length, alpha, min_threshold)
+    reached = True
+    if len(bar_no):
+        reached = abs(signs[bar_no == bar_no[-1]].sum()) >= limits[-1]
+    return pdf.assign(bar_no=bar_no, threshold=limits, closed=_closed_flags(bar_no, reached))
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
