@@ -14,9 +14,11 @@ Rows that share a block are ordered by ``timestamp`` then ``seq``, null times fi
 null time form one block that comes before every other. Rows equal in both keys are identical
 copies, so whichever of them comes first the multiset of results is the same.
 
-``block_ms`` bounds the work of one task: a block is the unit a single task sorts. Pick it so that
-the busiest block of the busiest key fits a task comfortably (one minute holds a few million ticks
-even for a market carrying a third of a very large table).
+A block is the unit one task sorts. Blocks are ``block_ms`` of trade time (one minute by
+default), and a block holding more than ``max_block_rows`` rows -- a burst, or a market carrying a
+large share of the table -- is split further: into single milliseconds, and a millisecond that is
+still too large into ranges of the tie-breaker (``seq``). Both splits follow the sort order, so
+offsets stay exact; only identical copies of one record can never be split.
 """
 
 from __future__ import annotations
@@ -29,35 +31,84 @@ from pyspark.sql import functions as F
 from ohlcforge.functions.columns import MEASURE_TYPE, TOTAL_TYPE, floor_div_long
 
 DEFAULT_BLOCK_MS = 60_000
+DEFAULT_MAX_BLOCK_ROWS = 2_000_000
 
-_BLOCK = "_ohlc_block"
+_KEY = "_ohlc_key"
+_INTEGRAL = ("bigint", "int", "smallint", "tinyint")
 
 
 def _order_cols(order_by: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in order_by]
 
 
-def _with_block(df: DataFrame, time_col: str, block_ms: int) -> DataFrame:
+def _with_block(
+    df: DataFrame,
+    parts: Sequence[str],
+    order_by: Sequence[str],
+    time_col: str,
+    block_ms: int,
+    max_block_rows: int | None,
+) -> DataFrame:
+    """Add the block key ``struct(p, b, t, q)``: the partition key ``p``, the time block ``b``,
+    and -- only inside blocks holding more than ``max_block_rows`` rows -- the millisecond ``t``
+    and, inside milliseconds still over the bound, the tie-breaker range ``q``.
+
+    One struct column serves as grouping key, join key and window partition, so the join of
+    block offsets and the window that follows need a single shuffle of the rows.
+    """
     if block_ms <= 0:
         raise ValueError(f"block_ms must be above 0, got {block_ms}")
-    return df.withColumn(_BLOCK, floor_div_long(time_col, int(block_ms)))
+    part = F.struct(*[F.col(c) for c in parts]) if parts else F.lit(0)
+    d = df.withColumn(
+        "_cb", F.struct(part.alias("p"), floor_div_long(time_col, int(block_ms)).alias("b"))
+    )
+    no_long = F.lit(None).cast("bigint")
+    sub_t, sub_q, temp = no_long, no_long, ["_cb"]
+    if max_block_rows:
+        # A block over the bound holds more than 1/max_block_rows of all rows, so this table
+        # has at most rows / max_block_rows entries: a proven bound, broadcast.
+        hot_blocks = (
+            d.groupBy("_cb").agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > max_block_rows).select(F.col("_cb").alias("_hb"))
+        )
+        d = d.join(F.broadcast(hot_blocks), F.col("_cb") == F.col("_hb"), "left")
+        sub_t = F.when(F.col("_hb").isNotNull(), F.col(time_col))
+        temp.append("_hb")
+        tie = order_by[1] if len(order_by) > 1 else None
+        if tie is not None and dict(df.dtypes).get(tie) in _INTEGRAL:
+            d = d.withColumn("_cm", F.struct(F.col("_cb").alias("c"), sub_t.alias("t")))
+            hot_ms = (
+                d.where(F.col("_hb").isNotNull())
+                .groupBy("_cm")
+                .agg(F.count(F.lit(1)).alias("_n"), F.min(tie).alias("_lo"), F.max(tie).alias("_hi"))
+                .where(F.col("_n") > max_block_rows)
+            )
+            pieces = F.ceil(F.col("_n") / F.lit(max_block_rows))
+            hot_ms = hot_ms.select(
+                F.col("_cm").alias("_hm"), "_lo",
+                F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / pieces).cast("bigint").alias("_w"),
+            )
+            # Same bound as above: each entry stands for more than max_block_rows rows.
+            d = d.join(F.broadcast(hot_ms), F.col("_cm") == F.col("_hm"), "left")
+            sub_q = F.when(
+                F.col("_w").isNotNull(), F.call_function("div", F.col(tie) - F.col("_lo"), F.col("_w"))
+            ).cast("bigint")
+            temp += ["_cm", "_hm", "_lo", "_w"]
+    key = F.struct(
+        F.col("_cb.p").alias("p"), F.col("_cb.b").alias("b"), sub_t.alias("t"), sub_q.alias("q")
+    )
+    return d.withColumn(_KEY, key).drop(*temp)
 
 
-def _join_block_table(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """Attach per-block values to rows with a null-safe equi-join on the keys and the block.
+def _summary_order() -> list[Column]:
+    return [F.col(f"{_KEY}.{f}").asc_nulls_first() for f in ("b", "t", "q")]
 
-    Adaptive execution sees the real size of ``table`` when it is built and broadcasts it only
-    when it is small; otherwise both sides are hash-partitioned on the block, which is the
-    partitioning the following window needs anyway.
-    """
-    renamed = table
-    for k in [*keys, _BLOCK]:
-        renamed = renamed.withColumnRenamed(k, f"_r{k}")
-    cond = [rows[k].eqNullSafe(renamed[f"_r{k}"]) for k in [*keys, _BLOCK]]
-    joined = rows.join(renamed, on=cond, how="left")
-    return joined.drop(*[f"_r{k}" for k in [*keys, _BLOCK]])
+
+def _attach(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Attach per-block values (keyed by ``_rk``) to rows by block key. Adaptive execution
+    broadcasts the table when its measured size is small; otherwise the sort-merge join
+    partitions rows by the block key, which the window that follows reuses."""
+    return rows.join(table, F.col(_KEY) == F.col("_rk"), "left").drop("_rk")
 
 
 def running_totals(
@@ -69,6 +120,7 @@ def running_totals(
     time_col: str = "timestamp",
     position: str | None = "tick",
     block_ms: int = DEFAULT_BLOCK_MS,
+    max_block_rows: int | None = DEFAULT_MAX_BLOCK_ROWS,
 ) -> DataFrame:
     """Add a zero-based position and inclusive running totals in tick order.
 
@@ -78,23 +130,21 @@ def running_totals(
     the position and totals restart for each key.
     """
     measures = dict(measures or {})
-    parts = list(partition_by)
-    d = _with_block(df, time_col, block_ms)
+    d = _with_block(df, list(partition_by), order_by, time_col, block_ms, max_block_rows)
     for name, expr in measures.items():
         d = d.withColumn(f"_m_{name}", expr.try_cast(MEASURE_TYPE))
 
-    summary = d.groupBy(*parts, _BLOCK).agg(
+    summary = d.groupBy(_KEY).agg(
         F.count(F.lit(1)).alias("_bn"),
         *[F.sum(f"_m_{n}").alias(f"_bs_{n}") for n in measures],
     )
     before = (
-        Window.partitionBy(*parts)
-        .orderBy(F.col(_BLOCK).asc_nulls_first())
+        Window.partitionBy(F.col(f"{_KEY}.p"))
+        .orderBy(*_summary_order())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = summary.select(
-        *parts,
-        _BLOCK,
+        F.col(_KEY).alias("_rk"),
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).cast("bigint").alias("_on"),
         *[
             F.coalesce(F.sum(f"_bs_{n}").over(before), F.lit(0))
@@ -103,10 +153,10 @@ def running_totals(
             for n in measures
         ],
     )
-    d = _join_block_table(d, offsets, parts)
+    d = _attach(d, offsets)
 
     upto = (
-        Window.partitionBy(*parts, _BLOCK)
+        Window.partitionBy(_KEY)
         .orderBy(*_order_cols(order_by))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -117,7 +167,7 @@ def running_totals(
             TOTAL_TYPE
         )
         d = d.withColumn(n, F.when(F.col(f"_m_{n}").isNotNull(), total))
-    return d.drop(_BLOCK, "_on", *[f"_m_{n}" for n in measures], *[f"_os_{n}" for n in measures])
+    return d.drop(_KEY, "_on", *[f"_m_{n}" for n in measures], *[f"_os_{n}" for n in measures])
 
 
 def carry_last(
@@ -130,6 +180,7 @@ def carry_last(
     time_col: str = "timestamp",
     inclusive: bool = True,
     block_ms: int = DEFAULT_BLOCK_MS,
+    max_block_rows: int | None = DEFAULT_MAX_BLOCK_ROWS,
 ) -> DataFrame:
     """Add ``out``: the last non-null ``value`` at or before each row (strictly before when
     ``inclusive`` is false), in tick order within each key. Null when there is none.
@@ -137,29 +188,29 @@ def carry_last(
     The value of the previous row is ``carry_last(df, F.struct(v), ..., inclusive=False)`` and then
     ``out.field``: a struct is never null even when ``v`` is.
     """
-    parts = list(partition_by)
-    d = _with_block(df, time_col, block_ms).withColumn("_cv", value)
+    d = _with_block(df, list(partition_by), order_by, time_col, block_ms, max_block_rows)
+    d = d.withColumn("_cv", value)
     order_key = F.struct(*[F.col(c) for c in order_by])
-    summary = d.groupBy(*parts, _BLOCK).agg(
+    summary = d.groupBy(_KEY).agg(
         F.max_by(F.col("_cv"), F.when(F.col("_cv").isNotNull(), order_key)).alias("_blast")
     )
     before = (
-        Window.partitionBy(*parts)
-        .orderBy(F.col(_BLOCK).asc_nulls_first())
+        Window.partitionBy(F.col(f"{_KEY}.p"))
+        .orderBy(*_summary_order())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = summary.select(
-        *parts, _BLOCK, F.last("_blast", ignorenulls=True).over(before).alias("_carried")
+        F.col(_KEY).alias("_rk"), F.last("_blast", ignorenulls=True).over(before).alias("_carried")
     )
-    d = _join_block_table(d, carried, parts)
+    d = _attach(d, carried)
     frame_end = Window.currentRow if inclusive else -1
     within = (
-        Window.partitionBy(*parts, _BLOCK)
+        Window.partitionBy(_KEY)
         .orderBy(*_order_cols(order_by))
         .rowsBetween(Window.unboundedPreceding, frame_end)
     )
     d = d.withColumn(out, F.coalesce(F.last("_cv", ignorenulls=True).over(within), F.col("_carried")))
-    return d.drop(_BLOCK, "_cv", "_carried")
+    return d.drop(_KEY, "_cv", "_carried")
 
 
 def previous_value(
@@ -171,6 +222,7 @@ def previous_value(
     order_by: Sequence[str] = ("timestamp", "seq"),
     time_col: str = "timestamp",
     block_ms: int = DEFAULT_BLOCK_MS,
+    max_block_rows: int | None = DEFAULT_MAX_BLOCK_ROWS,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row in tick order within each key (null for the
     first row), like ``lag`` over a window with no single-task bottleneck."""
@@ -184,13 +236,16 @@ def previous_value(
         time_col=time_col,
         inclusive=False,
         block_ms=block_ms,
+        max_block_rows=max_block_rows,
     )
     return d.withColumn(out, F.col("_prev.v")).drop("_prev")
 
 
-def tick_index(df: DataFrame, *, block_ms: int = DEFAULT_BLOCK_MS) -> DataFrame:
+def tick_index(
+    df: DataFrame, *, block_ms: int = DEFAULT_BLOCK_MS, max_block_rows: int | None = DEFAULT_MAX_BLOCK_ROWS
+) -> DataFrame:
     """Every row with its zero-based position ``tick`` in global tick order."""
-    return running_totals(df, {}, position="tick", block_ms=block_ms)
+    return running_totals(df, {}, position="tick", block_ms=block_ms, max_block_rows=max_block_rows)
 
 
 def sort_ticks(df: DataFrame) -> DataFrame:
