@@ -7,6 +7,7 @@ executors run them without having the package installed.
 from __future__ import annotations
 
 import sys
+from typing import Iterator
 
 import numpy as np
 import pandas as pd
@@ -39,70 +40,162 @@ def _first_close(totals_from, n: int, start: int) -> int:
         width *= 4
 
 
-def _number_bars(n: int, closes_at) -> np.ndarray:
-    out = np.empty(n, dtype=np.int64)
+def _running(values: np.ndarray, carried: float) -> np.ndarray:
+    """Running sums of ``values`` added one by one onto ``carried``, in input order."""
+    return np.cumsum(np.concatenate(([carried], values)))[1:]
+
+
+def _scan_bars(n: int, closes_at) -> tuple[np.ndarray, np.ndarray]:
+    """Walk the bars of ``n`` rows. ``closes_at(start, end, first)`` marks where a bar begun at
+    ``start`` would close over ``[start, end)``; ``first`` says the bar continues the totals
+    carried in from earlier rows. Returns the bar number of each row, counted from 0, and the
+    rows that close a bar."""
+    numbers = np.empty(n, dtype=np.int64)
+    closes = np.zeros(n, dtype=bool)
     start, bar = 0, 0
     while start < n:
-        close = _first_close(closes_at, n, start)
+        first = start == 0
+        close = _first_close(lambda s, e: closes_at(s, e, first), n, start)
         stop = n if close < 0 else close + 1
-        out[start:stop] = bar
+        numbers[start:stop] = bar
+        if close >= 0:
+            closes[close] = True
         start, bar = stop, bar + 1
-    return out
+    return numbers, closes
 
 
-def imbalance_bar_numbers(signed: np.ndarray, threshold: float) -> np.ndarray:
-    """Bar number of each trade for imbalance bars: a bar closes at, and including, the first
-    trade where the absolute running sum of ``signed`` since the bar's start reaches
-    ``threshold``; the next trade starts a new bar."""
-    return _number_bars(
-        len(signed), lambda s, e: np.abs(np.cumsum(signed[s:e])) >= threshold
+def _open_rows(numbers: np.ndarray, closes: np.ndarray) -> slice:
+    """Rows of the bar still open after the last row (empty when the last row closes a bar)."""
+    if not len(numbers) or closes[-1]:
+        return slice(len(numbers), len(numbers))
+    return slice(int(np.searchsorted(numbers, numbers[-1])), len(numbers))
+
+
+def imbalance_scan(
+    signed: np.ndarray, threshold: float, carried: float = 0.0
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Imbalance bars over ``signed``: a bar closes at, and including, the first row where the
+    absolute running total since the bar's start reaches ``threshold``; the next row starts a
+    new bar. The first bar continues the open total ``carried``. Returns bar numbers from 0, the
+    closing rows, and the total of the bar left open."""
+    numbers, closes = _scan_bars(
+        len(signed),
+        lambda s, e, first: np.abs(_running(signed[s:e], carried if first else 0.0)) >= threshold,
     )
+    rows = _open_rows(numbers, closes)
+    if rows.start == rows.stop:
+        return numbers, closes, 0.0 if len(numbers) else carried
+    base = carried if rows.start == 0 else 0.0
+    return numbers, closes, float(_running(signed[rows], base)[-1])
+
+
+def runs_scan(
+    buys: np.ndarray, sells: np.ndarray, threshold: float, carried: tuple[float, float] = (0.0, 0.0)
+) -> tuple[np.ndarray, np.ndarray, tuple[float, float]]:
+    """Runs bars: a bar closes at, and including, the first row where the larger of its running
+    buy and sell totals reaches ``threshold``. The first bar continues the open totals
+    ``carried``. Returns bar numbers from 0, the closing rows and the open bar's totals."""
+
+    def closes_at(s, e, first):
+        cb, cs = carried if first else (0.0, 0.0)
+        return np.maximum(_running(buys[s:e], cb), _running(sells[s:e], cs)) >= threshold
+
+    numbers, closes = _scan_bars(len(buys), closes_at)
+    rows = _open_rows(numbers, closes)
+    if rows.start == rows.stop:
+        return numbers, closes, (0.0, 0.0) if len(numbers) else carried
+    cb, cs = carried if rows.start == 0 else (0.0, 0.0)
+    return numbers, closes, (float(_running(buys[rows], cb)[-1]), float(_running(sells[rows], cs)[-1]))
+
+
+def imbalance_bar_numbers(signed: np.ndarray, threshold: float) -> np.ndarray:
+    """Bar number of each row for imbalance bars over one whole series."""
+    return imbalance_scan(signed, threshold)[0]
 
 
 def runs_bar_numbers(buys: np.ndarray, sells: np.ndarray, threshold: float) -> np.ndarray:
-    """Bar number of each trade for runs bars: a bar closes at, and including, the first trade
-    where the larger of its running buy and sell totals reaches ``threshold``."""
-    return _number_bars(
-        len(buys),
-        lambda s, e: np.maximum(np.cumsum(buys[s:e]), np.cumsum(sells[s:e])) >= threshold,
-    )
+    """Bar number of each row for runs bars over one whole series."""
+    return runs_scan(buys, sells, threshold)[0]
 
 
-def adaptive_imbalance_bar_numbers(
-    signs: np.ndarray, initial_length: float, alpha: float, min_threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Tick imbalance bars with an adaptive threshold.
+class AdaptiveState:
+    """Running expectations of adaptive imbalance bars and the bar left open.
+
+    E[T] (expected bar length) and E[b] (expected sign) are exponentially weighted averages,
+    with weight ``alpha``, of the lengths and mean signs of earlier bars. The open bar keeps the
+    threshold fixed when it started, its length and its sign total.
+    """
+
+    def __init__(self, expected_len: float, expected_sign: float, alpha: float, min_threshold: float):
+        self.expected_len, self.expected_sign = expected_len, expected_sign
+        self.alpha, self.min_threshold = alpha, min_threshold
+        self.open_len, self.open_sum, self.open_limit = 0, 0.0, None
 
-    A bar closes once |sum of signs| reaches E[T] * |E[b]|, where E[T] (expected bar length) and
-    E[b] (expected sign) are exponentially weighted averages, with weight ``alpha``, of the
-    lengths and mean signs of earlier bars. E[T] starts at ``initial_length`` and E[b] at the mean
-    sign of the first ``initial_length`` trades. The threshold never drops below
-    ``min_threshold``. Returns the bar number and the threshold in force for each trade.
+    def limit(self) -> float:
+        return max(self.min_threshold, self.expected_len * abs(self.expected_sign))
+
+
+def adaptive_imbalance_scan(signs: np.ndarray, state: AdaptiveState) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Adaptive tick imbalance bars over ``signs``, continuing ``state`` (updated in place).
+
+    A bar closes once |sum of its signs| reaches max(min_threshold, E[T] * |E[b]|), with the
+    expectations as they stood when the bar started; closing a bar updates them with its length
+    and mean sign. Returns bar numbers from 0, the threshold in force and the closing rows.
     """
     n = len(signs)
-    bars = np.empty(n, dtype=np.int64)
+    numbers = np.empty(n, dtype=np.int64)
     limits = np.empty(n, dtype=np.float64)
-    expected_len = float(initial_length)
-    head = signs[: max(1, int(initial_length))]
-    expected_sign = float(np.mean(head)) if len(head) else 0.0
+    closes = np.zeros(n, dtype=bool)
     start, bar = 0, 0
     while start < n:
-        limit = max(min_threshold, expected_len * abs(expected_sign))
-        close = _first_close(lambda s, e: np.abs(np.cumsum(signs[s:e])) >= limit, n, start)
+        if state.open_limit is None:
+            state.open_limit, state.open_len, state.open_sum = state.limit(), 0, 0.0
+        limit, carried = state.open_limit, state.open_sum
+        close = _first_close(lambda s, e: np.abs(_running(signs[s:e], carried)) >= limit, n, start)
         stop = n if close < 0 else close + 1
-        bars[start:stop] = bar
+        numbers[start:stop] = bar
         limits[start:stop] = limit
-        expected_len = alpha * (stop - start) + (1 - alpha) * expected_len
-        expected_sign = alpha * float(np.mean(signs[start:stop])) + (1 - alpha) * expected_sign
-        start, bar = stop, bar + 1
-    return bars, limits
+        state.open_len += stop - start
+        state.open_sum = float(_running(signs[start:stop], carried)[-1])
+        if close >= 0:
+            closes[close] = True
+            a = state.alpha
+            state.expected_len = a * state.open_len + (1 - a) * state.expected_len
+            state.expected_sign = a * (state.open_sum / state.open_len) + (1 - a) * state.expected_sign
+            state.open_limit = None
+            bar += 1
+        start = stop
+    return numbers, limits, closes
 
 
-def _closed_flags(bar_no: np.ndarray, last_closed: bool) -> np.ndarray:
-    closed = np.ones(len(bar_no), dtype=bool)
-    if len(bar_no) and not last_closed:
-        closed[bar_no == bar_no[-1]] = False
-    return closed
+def adaptive_imbalance_bar_numbers(
+    signs: np.ndarray, initial_length: float, alpha: float, min_threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Adaptive imbalance bars over one whole series: E[T] starts at ``initial_length`` and E[b]
+    at the mean sign of the first ``initial_length`` rows. Returns bar numbers and thresholds."""
+    head = signs[: max(1, int(initial_length))]
+    state = AdaptiveState(float(initial_length), float(np.mean(head)) if len(head) else 0.0, alpha, min_threshold)
+    numbers, limits, _ = adaptive_imbalance_scan(signs, state)
+    return numbers, limits
+
+
+class _TickOrder:
+    """Checks that batches of one market arrive in tick order (timestamp, then seq)."""
+
+    def __init__(self):
+        self.last = None
+
+    def check(self, pdf: pd.DataFrame) -> None:
+        if not len(pdf):
+            return
+        ts = pdf["timestamp"].to_numpy(dtype=np.int64)
+        seq = pdf["seq"].to_numpy(dtype=np.int64)
+        if self.last is not None:
+            ts, seq = np.concatenate(([self.last[0]], ts)), np.concatenate(([self.last[1]], seq))
+        dt = np.diff(ts)
+        if not ((dt > 0) | ((dt == 0) & (np.diff(seq) >= 0))).all():
+            raise ValueError("trades of a market must arrive in tick order")
+        self.last = (ts[-1], seq[-1])
 
 
 def _weights(pdf: pd.DataFrame, weight: str | None) -> np.ndarray:
@@ -111,40 +204,70 @@ def _weights(pdf: pd.DataFrame, weight: str | None) -> np.ndarray:
     return pdf[weight].fillna(0.0).to_numpy(dtype=np.float64)
 
 
-def label_imbalance_bars(pdf: pd.DataFrame, weight: str | None, threshold: float) -> pd.DataFrame:
-    """Add ``bar_no`` and ``closed`` to one market's trades (``sign`` and, when given, the weight
-    column) for imbalance bars, after putting them in tick order."""
-    pdf = pdf.sort_values(["timestamp", "seq"], kind="stable").reset_index(drop=True)
-    signed = pdf["sign"].to_numpy(dtype=np.float64) * _weights(pdf, weight)
-    bar_no = imbalance_bar_numbers(signed, threshold)
-    reached = bool(len(bar_no)) and abs(float(signed[bar_no == bar_no[-1]].sum())) >= threshold
-    return pdf.assign(bar_no=bar_no, closed=_closed_flags(bar_no, reached))
-
-
-def label_runs_bars(pdf: pd.DataFrame, weight: str | None, threshold: float) -> pd.DataFrame:
-    """Add ``bar_no`` and ``closed`` to one market's trades for runs bars, in tick order."""
-    pdf = pdf.sort_values(["timestamp", "seq"], kind="stable").reset_index(drop=True)
-    signs, w = pdf["sign"].to_numpy(), _weights(pdf, weight)
-    buys, sells = np.where(signs == 1, w, 0.0), np.where(signs == -1, w, 0.0)
-    bar_no = runs_bar_numbers(buys, sells, threshold)
-    reached = True
-    if len(bar_no):
-        last = bar_no == bar_no[-1]
-        reached = max(buys[last].sum(), sells[last].sum()) >= threshold
-    return pdf.assign(bar_no=bar_no, closed=_closed_flags(bar_no, reached))
-
-
-def label_adaptive_imbalance_bars(
-    pdf: pd.DataFrame, initial_length: float, alpha: float, min_threshold: float
-) -> pd.DataFrame:
-    """Add ``bar_no``, ``threshold`` and ``closed`` for adaptive tick imbalance bars."""
-    pdf = pdf.sort_values(["timestamp", "seq"], kind="stable").reset_index(drop=True)
-    signs = pdf["sign"].to_numpy(dtype=np.float64)
-    bar_no, limits = adaptive_imbalance_bar_numbers(signs, initial_length, alpha, min_threshold)
-    reached = True
-    if len(bar_no):
-        reached = abs(signs[bar_no == bar_no[-1]].sum()) >= limits[-1]
-    return pdf.assign(bar_no=bar_no, threshold=limits, closed=_closed_flags(bar_no, reached))
+def stream_imbalance_bars(
+    batches: Iterator[pd.DataFrame], weight: str | None, threshold: float
+) -> Iterator[pd.DataFrame]:
+    """Add ``bar_no`` and ``closes`` to one market's trades, streamed in tick order, for
+    imbalance bars of ``sign`` times ``weight`` (1 when None; null weights count 0). Only the
+    open bar's total is kept between batches."""
+    order, bar, carried = _TickOrder(), 0, 0.0
+    for pdf in batches:
+        order.check(pdf)
+        signed = pdf["sign"].to_numpy(dtype=np.float64) * _weights(pdf, weight)
+        numbers, closes, carried = imbalance_scan(signed, threshold, carried)
+        yield pdf.assign(bar_no=bar + numbers, closes=closes)
+        bar += int(closes.sum())
+
+
+def stream_runs_bars(
+    batches: Iterator[pd.DataFrame], weight: str | None, threshold: float
+) -> Iterator[pd.DataFrame]:
+    """Add ``bar_no`` and ``closes`` to one market's trades, streamed in tick order, for runs bars
+    of buyer- (sign 1) and seller-initiated (sign -1) counts or weights."""
+    order, bar, carried = _TickOrder(), 0, (0.0, 0.0)
+    for pdf in batches:
+        order.check(pdf)
+        signs, w = pdf["sign"].to_numpy(), _weights(pdf, weight)
+        buys, sells = np.where(signs == 1, w, 0.0), np.where(signs == -1, w, 0.0)
+        numbers, closes, carried = runs_scan(buys, sells, threshold, carried)
+        yield pdf.assign(bar_no=bar + numbers, closes=closes)
+        bar += int(closes.sum())
+
+
+def stream_adaptive_imbalance_bars(
+    batches: Iterator[pd.DataFrame], initial_length: float, alpha: float, min_threshold: float
+) -> Iterator[pd.DataFrame]:
+    """Add ``bar_no``, ``threshold`` and ``closes`` to one market's trades, streamed in tick order,
+    for adaptive imbalance bars. Batches are held back only until the first ``initial_length``
+    trades, which set the starting expected sign, have arrived."""
+    order, bar, state, held = _TickOrder(), 0, None, []
+    need = max(1, int(initial_length))
+
+    def label(pdf):
+        nonlocal bar
+        numbers, limits, closes = adaptive_imbalance_scan(pdf["sign"].to_numpy(dtype=np.float64), state)
+        out = pdf.assign(bar_no=bar + numbers, threshold=limits, closes=closes)
+        bar += int(closes.sum())
+        return out
+
+    for pdf in batches:
+        order.check(pdf)
+        if state is None:
+            held.append(pdf)
+            if sum(len(h) for h in held) < need:
+                continue
+            head = np.concatenate([h["sign"].to_numpy(dtype=np.float64) for h in held])[:need]
+            state = AdaptiveState(float(initial_length), float(np.mean(head)), alpha, min_threshold)
+            for h in held:
+                yield label(h)
+            held = []
+            continue
+        yield label(pdf)
+    if held:
+        head = np.concatenate([h["sign"].to_numpy(dtype=np.float64) for h in held])[:need]
+        state = AdaptiveState(float(initial_length), float(np.mean(head)) if len(head) else 0.0, alpha, min_threshold)
+        for h in held:
+            yield label(h)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,6 +13,10 @@ ordinary Spark stages. Calibrated dollar bars need no reset and run fully as Spa
 
 from __future__ import annotations
 
+from typing import Iterator
+
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +31,7 @@ MARKET = ["exchange", "symbol"]
 
 _LABELLED_SCHEMA = (
     "exchange string, symbol string, seq bigint, timestamp bigint, price double, amount double, "
-    "cost double, sign int, bar_no bigint, closed boolean"
+    "cost double, sign int, bar_no bigint, closes boolean"
 )
 
 
@@ -37,18 +41,27 @@ def signed_trades(spark: SparkSession, folder: str) -> DataFrame:
     return tick_rule_sign(t).select(*MARKET, "seq", "timestamp", "price", "amount", "cost", "sign")
 
 
+def in_tick_order(signed: DataFrame) -> DataFrame:
+    """Trades hash-partitioned by market and sorted within each partition by market and tick
+    order. A grouped map over the market then streams each market's trades in tick order (the
+    sort is the ordering the grouping needs, so Spark adds no other), and the sort spills to disk
+    instead of holding a busy market in memory."""
+    return signed.repartition(*MARKET).sortWithinPartitions(*MARKET, "timestamp", "seq")
+
+
 def _label(signed: DataFrame, labeller, schema: str = _LABELLED_SCHEMA) -> DataFrame:
-    """Number each market's bars with ``labeller(pdf)``, run over the market's trades."""
-    return signed.groupBy(*MARKET).applyInPandas(labeller, schema)
+    """Number each market's bars with ``labeller``, which takes the market's trades as an
+    iterator of batches in tick order and keeps only the open bar between them."""
+    return in_tick_order(signed).groupBy(*MARKET).applyInPandas(labeller, schema)
 
 
 def imbalance_labeller(weight: str | None, threshold: float):
     """Labeller for imbalance bars: signs weighted by 1 (``weight`` None) or by a column (null
     as 0); a bar closes when its absolute signed total reaches ``threshold``."""
-    label = kernels.label_imbalance_bars
+    label = kernels.stream_imbalance_bars
 
-    def labeller(pdf):
-        return label(pdf, weight, threshold)
+    def labeller(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return label(batches, weight, threshold)
 
     return labeller
 
@@ -56,10 +69,10 @@ def imbalance_labeller(weight: str | None, threshold: float):
 def runs_labeller(weight: str | None, threshold: float):
     """Labeller for runs bars: buyer- and seller-initiated totals (counts, or a column with null
     as 0); a bar closes when the larger reaches ``threshold``."""
-    label = kernels.label_runs_bars
+    label = kernels.stream_runs_bars
 
-    def labeller(pdf):
-        return label(pdf, weight, threshold)
+    def labeller(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return label(batches, weight, threshold)
 
     return labeller
 
@@ -75,7 +88,7 @@ def _bar_frame(labelled: DataFrame, *aggs: Column) -> DataFrame:
         F.max_by("price", o).alias("close"),
         *aggs,
         F.count(F.lit(1)).alias("trades"),
-        F.bool_and("closed").alias("closed"),
+        F.bool_or("closes").alias("closed"),
     )
 
 
@@ -147,14 +160,12 @@ def adaptive_imbalance_bars(
 ) -> DataFrame:
     """Tick imbalance bars whose threshold follows the expected bar length times the expected
     absolute trade sign, both estimated from earlier bars of the market."""
-    label = kernels.label_adaptive_imbalance_bars
+    label = kernels.stream_adaptive_imbalance_bars
 
-    def per_market(pdf):
-        return label(pdf, initial_length, alpha, min_threshold)
+    def labeller(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return label(batches, initial_length, alpha, min_threshold)
 
-    lab = signed_trades(spark, folder).groupBy(*MARKET).applyInPandas(
-        per_market, _LABELLED_SCHEMA + ", threshold double"
-    )
+    lab = _label(signed_trades(spark, folder), labeller, _LABELLED_SCHEMA + ", threshold double")
     b = _bar_frame(
         lab,
         exact_sum("amount").alias("volume"),

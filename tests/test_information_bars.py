@@ -34,6 +34,30 @@ def test_long_bars_cross_search_windows():
     assert numbers[-1] == 0 and numbers.max() == 0
 
 
+@pytest.fixture(params=[None, 7], ids=["default-batches", "7-row-batches"])
+def batch_rows(request, spark):
+    """Arrow batch size of the grouped maps: 7 rows makes every market span many batches, so the
+    bar totals carried between batches are exercised."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    if request.param:
+        spark.conf.set(key, str(request.param))
+    yield request.param
+    spark.conf.set(key, before)
+
+
+def test_streamed_batches_match_whole_series():
+    rng = np.random.default_rng(7)
+    signed = rng.choice([-1.0, 0.0, 1.0], size=500) * rng.uniform(0, 3, size=500)
+    whole = kernels.imbalance_bar_numbers(signed, 4.0)
+    parts, bar, carried = [], 0, 0.0
+    for lo in range(0, 500, 13):
+        numbers, closes, carried = kernels.imbalance_scan(signed[lo : lo + 13], 4.0, carried)
+        parts.append(bar + numbers)
+        bar += int(closes.sum())
+    assert list(np.concatenate(parts)) == list(whole)
+
+
 @pytest.fixture(scope="module")
 def signed_trades(sf001):
     signs = duck(sf001, an.TICK_RULE_SIGNS_SQL)
@@ -74,7 +98,7 @@ def _cost(row):
     return 0.0 if row.cost is None or math.isnan(row.cost) else row.cost
 
 
-def test_tick_imbalance_bars(spark, sf001, signed_trades):
+def test_tick_imbalance_bars(spark, sf001, signed_trades, batch_rows):
     def closes(acc, row):
         acc["s"] = acc.get("s", 0) + row.sign
         return abs(acc["s"]) >= 20
@@ -83,7 +107,7 @@ def test_tick_imbalance_bars(spark, sf001, signed_trades):
     _check(ib.tick_imbalance_bars(spark, sf001).collect(), expected, {"imbalance": lambda rs: sum(r.sign for r in rs)})
 
 
-def test_dollar_imbalance_bars(spark, sf001, signed_trades):
+def test_dollar_imbalance_bars(spark, sf001, signed_trades, batch_rows):
     def closes(acc, row):
         acc["s"] = acc.get("s", 0.0) + row.sign * _cost(row)
         return abs(acc["s"]) >= 250_000
@@ -95,7 +119,7 @@ def test_dollar_imbalance_bars(spark, sf001, signed_trades):
     )
 
 
-def test_tick_runs_bars(spark, sf001, signed_trades):
+def test_tick_runs_bars(spark, sf001, signed_trades, batch_rows):
     def closes(acc, row):
         acc["b"] = acc.get("b", 0) + (row.sign == 1)
         acc["s"] = acc.get("s", 0) + (row.sign == -1)
@@ -108,7 +132,7 @@ def test_tick_runs_bars(spark, sf001, signed_trades):
     )
 
 
-def test_dollar_runs_bars(spark, sf001, signed_trades):
+def test_dollar_runs_bars(spark, sf001, signed_trades, batch_rows):
     def closes(acc, row):
         acc["b"] = acc.get("b", 0.0) + (_cost(row) if row.sign == 1 else 0.0)
         acc["s"] = acc.get("s", 0.0) + (_cost(row) if row.sign == -1 else 0.0)
@@ -124,12 +148,22 @@ def test_dollar_runs_bars(spark, sf001, signed_trades):
     )
 
 
-def test_adaptive_bars_cover_every_trade_once(spark, sf001, signed_trades):
+def test_adaptive_bars_cover_every_trade_once(spark, sf001, signed_trades, batch_rows):
     rows = ib.adaptive_imbalance_bars(spark, sf001).collect()
     assert sum(r.trades for r in rows) == len(signed_trades)
     for r in rows:
         assert r.threshold >= ib.ADAPTIVE_MIN_THRESHOLD
         assert r.closed == (abs(r.imbalance) >= r.threshold)
+    got = {(r.exchange, r.symbol, r.bar_no): r.trades for r in rows}
+    want = {}
+    for (ex, sym), g in signed_trades.groupby(["exchange", "symbol"], sort=False):
+        numbers, _ = kernels.adaptive_imbalance_bar_numbers(
+            g["sign"].to_numpy(dtype=float), ib.ADAPTIVE_INITIAL_LENGTH, ib.ADAPTIVE_ALPHA,
+            ib.ADAPTIVE_MIN_THRESHOLD,
+        )
+        for b, n in zip(*np.unique(numbers, return_counts=True)):
+            want[(ex, sym, int(b))] = int(n)
+    assert got == want
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
