@@ -251,3 +251,4 @@ def tick_index(
 def sort_ticks(df: DataFrame) -> DataFrame:
     """Rows in tick order: timestamp, then seq, null times first (a range-partitioned sort)."""
     return df.orderBy(F.col("timestamp").asc_nulls_first(), F.col("seq").asc_nulls_first())
+

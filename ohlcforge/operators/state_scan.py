@@ -1,0 +1,78 @@
+"""Exact chunk-parallel tick imbalance bars.
+
+Imbalance bars reset whenever a bar closes, so each bar boundary depends on the one before it.
+For tick imbalance bars the open bar's state is a signed trade count strictly between -T and T
+(T the threshold), only 2T - 1 values, and that makes the scan split exactly:
+
+1. Each market's trades get their position in tick order (blocked running totals, so a busy
+   market is spread over many tasks) and are cut into chunks of ``chunk_rows`` trades.
+2. Each chunk, in parallel, computes its state map: for every open count the chunk could start
+   with, the open count at its end and the bars closed inside it.
+3. Per market, the maps are chained in chunk order. This table has one row per chunk, so its
+   size is the market's trade count divided by ``chunk_rows``.
+4. Each chunk, in parallel, labels its trades from its true entry state and bar offset.
+
+No task holds more than one chunk of trades, however many trades one market carries (identical
+copies of one record, which cannot be split, aside).
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ohlcforge.operators import kernels
+from ohlcforge.operators.ordering import running_totals
+
+DEFAULT_CHUNK_ROWS = 4_000_000
+
+
+def tick_imbalance_labels(
+    signed: DataFrame,
+    threshold: float,
+    *,
+    by: Sequence[str] = ("exchange", "symbol"),
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """Add ``bar_no`` (from 0 per market) and ``closes`` (the trade that closes its bar) to trades
+    with a tick-rule ``sign`` in -1, 0, 1: a bar closes at the first trade where the absolute sum
+    of signs since the bar's start reaches ``threshold``."""
+    if chunk_rows <= 0:
+        raise ValueError(f"chunk_rows must be above 0, got {chunk_rows}")
+    if threshold <= 0:
+        raise ValueError(f"threshold must be above 0, got {threshold}")
+    keys = list(by)
+    limit = math.ceil(threshold)
+    d = running_totals(signed, {}, partition_by=keys, position="_pos")
+    d = d.withColumn("_chunk", F.floor(F.col("_pos") / F.lit(chunk_rows)).cast("bigint"))
+    # Both passes over the trades read this one exchange: the chunk maps, and the labelling,
+    # whose grouping it already satisfies, so the trades are shuffled into chunks once.
+    d = d.repartition(*keys, "_chunk")
+    types = dict(d.dtypes)
+    key_schema = ", ".join(f"`{k}` {types[k]}" for k in keys)
+
+    def chunk_map(pdf):
+        return kernels.chunk_imbalance_map(pdf, keys, limit)
+
+    maps = d.groupBy(*keys, "_chunk").applyInPandas(
+        chunk_map, f"{key_schema}, _chunk bigint, exits array<bigint>, closes array<bigint>"
+    )
+
+    def chain(pdf):
+        return kernels.chain_chunk_maps(pdf, keys, limit)
+
+    starts = maps.groupBy(*keys).applyInPandas(
+        chain, f"{key_schema}, _chunk bigint, entry bigint, offset bigint"
+    )
+
+    def label(rows, start):
+        return kernels.label_chunk_imbalance(rows, start, threshold)
+
+    out_schema = ", ".join(f"`{c}` {t}" for c, t in d.dtypes) + ", bar_no bigint, closes boolean"
+    labelled = d.groupBy(*keys, "_chunk").cogroup(starts.groupBy(*keys, "_chunk")).applyInPandas(
+        label, out_schema
+    )
+    return labelled.drop("_pos", "_chunk")

@@ -25,6 +25,7 @@ from ohlcforge.operators import kernels
 from ohlcforge.operators.dedup import market_trades
 from ohlcforge.operators.ordering import running_totals
 from ohlcforge.operators.sequence import tick_rule_sign
+from ohlcforge.operators.state_scan import DEFAULT_CHUNK_ROWS, tick_imbalance_labels
 from ohlcforge.sources.tables import trades
 
 MARKET = ["exchange", "symbol"]
@@ -97,9 +98,13 @@ def _signed_sum(weight: str | None) -> Column:
     return F.sum(F.col("sign") * w)
 
 
-def tick_imbalance_bars(spark: SparkSession, folder: str, threshold: float = 20) -> DataFrame:
-    """Tick imbalance bars: a bar closes when its signed trade count reaches 20 in size."""
-    lab = _label(signed_trades(spark, folder), imbalance_labeller(None, threshold))
+def tick_imbalance_bars(
+    spark: SparkSession, folder: str, threshold: float = 20, chunk_rows: int = DEFAULT_CHUNK_ROWS
+) -> DataFrame:
+    """Tick imbalance bars: a bar closes when its signed trade count reaches 20 in size. The
+    open count takes few values, so the scan runs exactly in parallel chunks of each market
+    (``ohlcforge.operators.state_scan``)."""
+    lab = tick_imbalance_labels(signed_trades(spark, folder), threshold, by=MARKET, chunk_rows=chunk_rows)
     b = _bar_frame(lab, exact_sum("amount").alias("volume"), _signed_sum(None).cast("bigint").alias("imbalance"))
     return b.select(
         *MARKET, "bar_no", "first_ts", "last_ts", "open", "high", "low", "close", "volume",

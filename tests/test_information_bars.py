@@ -58,6 +58,20 @@ def test_streamed_batches_match_whole_series():
     assert list(np.concatenate(parts)) == list(whole)
 
 
+@pytest.mark.parametrize("limit", [1, 2, 5])
+def test_imbalance_state_map_matches_simulation(limit):
+    rng = np.random.default_rng(limit)
+    signs = rng.choice([-1, 0, 1], size=300, p=[0.4, 0.2, 0.4])
+    exits, closes = kernels.imbalance_state_map(signs, limit)
+    for i, entry in enumerate(range(-(limit - 1), limit)):
+        state, closed = entry, 0
+        for v in signs:
+            state += v
+            if abs(state) >= limit:
+                state, closed = 0, closed + 1
+        assert (exits[i], closes[i]) == (state, closed)
+
+
 @pytest.fixture(scope="module")
 def signed_trades(sf001):
     signs = duck(sf001, an.TICK_RULE_SIGNS_SQL)
@@ -98,13 +112,15 @@ def _cost(row):
     return 0.0 if row.cost is None or math.isnan(row.cost) else row.cost
 
 
-def test_tick_imbalance_bars(spark, sf001, signed_trades, batch_rows):
+@pytest.mark.parametrize("chunk_rows", [ib.DEFAULT_CHUNK_ROWS, 37, 500])
+def test_tick_imbalance_bars(spark, sf001, signed_trades, chunk_rows):
     def closes(acc, row):
         acc["s"] = acc.get("s", 0) + row.sign
         return abs(acc["s"]) >= 20
 
     expected = _sequential_bars(signed_trades, closes)
-    _check(ib.tick_imbalance_bars(spark, sf001).collect(), expected, {"imbalance": lambda rs: sum(r.sign for r in rs)})
+    got = ib.tick_imbalance_bars(spark, sf001, chunk_rows=chunk_rows).collect()
+    _check(got, expected, {"imbalance": lambda rs: sum(r.sign for r in rs)})
 
 
 def test_dollar_imbalance_bars(spark, sf001, signed_trades, batch_rows):
