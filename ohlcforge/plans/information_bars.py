@@ -5,10 +5,13 @@ Trades are the market trade set (see ``ohlcforge.operators.dedup``), signed by t
 (``ohlcforge.operators.sequence.tick_rule_sign``, computed across the cluster).
 
 Imbalance and runs bars reset their totals whenever a bar closes, so where one bar ends depends on
-where the previous one ended: the bar boundaries of a market are a sequential scan. That scan runs
-as a numpy kernel per market (``applyInPandas``) over a narrow projection of the market's trades;
-everything around it -- cleaning, signing, and the roll-up of labelled trades into bars -- runs as
-ordinary Spark stages. Calibrated dollar bars need no reset and run fully as Spark running totals.
+where the previous one ended. Tick imbalance bars have an open state of few values (a signed
+count strictly inside the threshold), so they are labelled exactly in parallel chunks of each
+market (``ohlcforge.operators.state_scan``). The other bars carry a real-valued or history-
+dependent state; their scan streams each market's trades in tick order through a numpy kernel
+(an iterator ``applyInPandas`` over a sorted, spillable partition), holding only the open bar.
+Cleaning, signing and the roll-up of labelled trades into bars run as ordinary Spark stages.
+Calibrated dollar bars need no reset and run fully as Spark running totals.
 """
 
 from __future__ import annotations
