@@ -186,3 +186,16 @@ def test_adaptive_bars_cover_every_trade_once(spark, sf001, signed_trades, batch
 def test_calibrated_dollar_bars(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
     assert_same_rows(ib.calibrated_dollar_bars(spark, folder), duck(folder, ib.CALIBRATED_DOLLAR_BARS_SQL))
+
+
+@pytest.mark.parametrize("chunk_rows", [3, 50])
+def test_chunked_tick_imbalance_matches_streamed_scan_on_odd_rows(spark, data_root, chunk_rows):
+    from ohlcforge.operators.state_scan import tick_imbalance_labels
+
+    signed = ib.signed_trades(spark, f"{data_root}/odd")
+    chunked = tick_imbalance_labels(signed, 20, by=ib.MARKET, chunk_rows=chunk_rows)
+    streamed = ib._label(signed, ib.imbalance_labeller(None, 20))
+    cols = [*ib.MARKET, "seq", "bar_no", "closes"]
+    got = sorted(tuple(r) for r in chunked.select(*cols).collect())
+    want = sorted(tuple(r) for r in streamed.select(*cols).collect())
+    assert got == want and len(got) > 0
