@@ -12,7 +12,8 @@ can be differences, some parts are equal, and documents are joined on equal part
   fewest shingles. Equal parts have the same rank order in both documents, so the highest of them
   is never left out, and parts without shingles don't draw unrelated documents together.
 
-Documents with equal parts are compared exactly. Only links between groups matter, so each part's
+Documents with equal parts whose whole sketches, folded to 512 bits, are close enough are compared
+exactly. Only links between groups matter, so each part's
 documents are first compared with one of them, then those in different groups with more and more,
 until no part has documents of two groups that were not compared.
 """
@@ -24,7 +25,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ohlcforge.llm.staging import components, stage
@@ -51,6 +52,10 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.concatenate([[0], np.cumsum(new)])[first]
 
 
+#: 64-bit words in a folded sketch.
+_FOLDED = 8
+
+
 def _bands(largest: int) -> np.ndarray:
     """First sizes of the bands, each about a quarter above the one before."""
     edges = [1]
@@ -92,10 +97,27 @@ def _describe(docs: DataFrame, size: int, similarity: Fraction) -> DataFrame:
             flat = np.concatenate([*parts, np.empty(0, np.uint64)]).view(np.int64)
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ np.uint64(k)))]) for k in (1, 2)]
             names = [(s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums]
-            columns = [batch.column(0), pa.array(n), *map(pa.array, names), pa.ListArray.from_arrays(ends, flat)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_a", "set_b", "parts"])
+            bit = mix(hashes ^ np.uint64(3)) % np.uint64(64 * _FOLDED)
+            folded = np.zeros(_FOLDED * len(n), np.uint64)
+            place = np.repeat(np.arange(len(n)) * _FOLDED, n) + (bit >> np.uint64(6)).astype(np.int64)
+            np.bitwise_xor.at(folded, place, np.uint64(1) << (bit & np.uint64(63)))
+            sketches = pa.ListArray.from_arrays(np.arange(0, len(folded) + 1, _FOLDED, np.int32), folded.view(np.int64))
+            parts = pa.ListArray.from_arrays(ends, flat)
+            columns = [batch.column(0), pa.array(n), *map(pa.array, names), sketches, parts]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_a", "set_b", "sketch", "parts"])
+
+    schema = "id long, n_shingles long, set_a long, set_b long, sketch array<long>, parts array<long>"
+    return docs.mapInArrow(describe, schema)
+
 
-    return docs.mapInArrow(describe, "id long, n_shingles long, set_a long, set_b long, parts array<long>")
+def _can_be_similar(a: Column, b: Column, similarity: Fraction) -> Column:
+    """Whether sizes and sketches allow two documents, structs of n_shingles and sketch, to be
+    similar: too many different bits mean too many different shingles."""
+    few, all_ = similarity.numerator, similarity.denominator
+    n, m = a["n_shingles"], b["n_shingles"]
+    different = sum((F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(_FOLDED)), F.lit(0))
+    close = different * (all_ + few) <= (n + m) * (all_ - few)
+    return (n * all_ >= m * few) & (m * all_ >= n * few) & close
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
@@ -141,7 +163,9 @@ def near_equal_groups(
     firsts = full.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
     parts = firsts.select("id", F.explode("parts").alias("part"))
     shared = parts.groupBy("part").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    meeting = stage(parts.join(shared.select("part"), "part").distinct(), "sketch-meetings")
+    meeting = parts.join(shared.select("part"), "part").distinct()
+    about = firsts.select("id", F.struct("n_shingles", "sketch").alias("about"))
+    meeting = stage(meeting.join(about, "id"), "sketch-meetings")
     sets = stage(_sets(texts.join(meeting.select("id").distinct(), "id", "left_semi"), words), "shingle-sets")
 
     tested = roots = None
@@ -156,9 +180,10 @@ def near_equal_groups(
         if meeting.isEmpty():
             break
         turn = F.pmod(F.xxhash64("id"), F.lit(pivots_each))
-        pivots = meeting.groupBy("part", turn.alias("turn")).agg(F.min(F.struct("id", "root")).alias("pivot"))
+        pivots = meeting.groupBy("part", turn.alias("turn")).agg(F.min_by(F.struct("id", "root", "about"), "id").alias("pivot"))
         pivots = stage(pivots.select("part", "pivot"), "sketch-pivots")
-        pairs = meeting.join(pivots, "part").where(F.col("root") != F.col("pivot.root"))
+        similar = _can_be_similar(F.col("about"), F.col("pivot.about"), similarity)
+        pairs = meeting.join(pivots, "part").where((F.col("root") != F.col("pivot.root")) & similar)
         pairs = pairs.select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
@@ -167,7 +192,7 @@ def near_equal_groups(
         found = stage(_similar(pairs, sets, similarity), "similar-pairs")
         roots = components(found if roots is None else found.union(roots))
         done = pivots.select("part", F.col("pivot.id").alias("id"))
-        meeting = meeting.select("part", "id").join(done, ["part", "id"], "left_anti")
+        meeting = meeting.drop("root").join(done, ["part", "id"], "left_anti")
         pivots_each *= 8
 
     named = rows.select("id", "n_shingles", "set_a", "set_b").join(classes, ["set_a", "set_b"], "left")
