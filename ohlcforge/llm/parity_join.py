@@ -52,6 +52,8 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.concatenate([[0], np.cumsum(new)])[first]
 
 
+#: Ids that are sent to all tasks rather than joined by a shuffle of texts (8 bytes each).
+_SENT = 1_000_000
 #: 64-bit words in a folded sketch.
 _FOLDED = 8
 
@@ -80,7 +82,8 @@ def sketch_parts(shingles: np.ndarray, edges: np.ndarray, similarity: Fraction)
         np.bitwise_xor.at(sketch, part.astype(np.int64), mix(shingles))
         load = np.bincount(part.astype(np.int64), minlength=parts)
         name = mix(sketch ^ mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)))
-        keys.append(name[np.lexsort((name, load))[spare:]])
+        own = int((1 - similarity) / (1 + similarity) * (size + min(last, int(edges[band + 1]) - 1)))
+        keys.append(name[np.lexsort((name, load))[parts - own - 1 :]])
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
@@ -130,6 +133,12 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(sets, "id long, shingles array<long>")
 
 
+def _rows_of(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The texts that occur in pairs. Up to ``_SENT`` ids are sent to the texts; more are joined."""
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    return texts.join(F.broadcast(ids) if ids.count() <= _SENT else ids, "id", "left_semi")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
@@ -160,13 +169,11 @@ def near_equal_groups(
     full = rows.where("n_shingles > 0 and id is not null")
     classes = stage(full.groupBy("set_a", "set_b").agg(F.min("id").alias("first")), "equal-sets")
 
-    firsts = full.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-    parts = firsts.select("id", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    meeting = parts.join(shared.select("part"), "part").distinct()
-    about = firsts.select("id", F.struct("n_shingles", "sketch").alias("about"))
-    meeting = stage(meeting.join(about, "id"), "sketch-meetings")
-    sets = stage(_sets(texts.join(meeting.select("id").distinct(), "id", "left_semi"), words), "shingle-sets")
+    parts = full.select("id", F.explode("parts").alias("part"))
+    shared = parts.groupBy("part").count().where("count > 1")
+    firsts = classes.select(F.col("first").alias("id"))
+    about = full.join(firsts, "id", "left_semi").select("id", F.struct("n_shingles", "sketch").alias("about"))
+    meeting = parts.join(shared.select("part"), "part").distinct().join(about.dropDuplicates(["id"]), "id")
 
     tested = roots = None
     pivots_each = 1
@@ -181,7 +188,6 @@ def near_equal_groups(
             break
         turn = F.pmod(F.xxhash64("id"), F.lit(pivots_each))
         pivots = meeting.groupBy("part", turn.alias("turn")).agg(F.min_by(F.struct("id", "root", "about"), "id").alias("pivot"))
-        pivots = stage(pivots.select("part", "pivot"), "sketch-pivots")
         similar = _can_be_similar(F.col("about"), F.col("pivot.about"), similarity)
         pairs = meeting.join(pivots, "part").where((F.col("root") != F.col("pivot.root")) & similar)
         pairs = pairs.select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct()
@@ -189,7 +195,7 @@ def near_equal_groups(
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stage(pairs, "sketch-pairs")
         tested = pairs if tested is None else tested.union(pairs)
-        found = stage(_similar(pairs, sets, similarity), "similar-pairs")
+        found = _similar(pairs, _sets(_rows_of(texts, pairs), words), similarity)
         roots = components(found if roots is None else found.union(roots))
         done = pivots.select("part", F.col("pivot.id").alias("id"))
         meeting = meeting.drop("root").join(done, ["part", "id"], "left_anti")
