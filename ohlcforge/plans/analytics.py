@@ -307,6 +307,13 @@ def return_correlation_matrix(spark: SparkSession, folder: str, top: int = 20) -
         F.var_samp("rb").alias("_vb"),
     )
     ok = (F.col("n_hours") >= 24) & (F.col("_va") > 0) & (F.col("_vb") > 0)
+    # Pairs without a common hour have a row too; there are at most top * (top - 1) pairs.
+    left = chosen.select(F.col("exchange").alias("exchange_a"), F.col("symbol").alias("symbol_a"))
+    right = chosen.select(F.col("exchange").alias("exchange_b"), F.col("symbol").alias("symbol_b"))
+    every = left.join(
+        F.broadcast(right), (F.col("exchange_a") != F.col("exchange_b")) | (F.col("symbol_a") != F.col("symbol_b"))
+    )
+    agg = every.join(agg, ["exchange_a", "symbol_a", "exchange_b", "symbol_b"], "left").fillna(0, ["n_hours"])
     return agg.select(
         "exchange_a", "symbol_a", "exchange_b", "symbol_b", "n_hours", F.when(ok, F.col("_corr")).alias("corr")
     )
@@ -571,10 +578,13 @@ RETURN_CORRELATION_MATRIX_SQL = _MARKET_TRADES_SQL + """
                last(price ORDER BY timestamp, seq) AS close FROM c SEMI JOIN top USING (exchange, symbol) GROUP BY ALL)
 , r AS (SELECT * FROM (SELECT *, ln(close / lag(close) OVER (PARTITION BY exchange, symbol ORDER BY bin)) AS lr FROM b)
         WHERE lr IS NOT NULL)
-SELECT a.exchange AS exchange_a, a.symbol AS symbol_a, b.exchange AS exchange_b, b.symbol AS symbol_b,
-       count(*) AS n_hours,
-       CASE WHEN count(*) >= 24 AND var_samp(a.lr) > 0 AND var_samp(b.lr) > 0 THEN corr(a.lr, b.lr) END AS corr
-FROM r a JOIN r b ON a.bin = b.bin AND (a.exchange <> b.exchange OR a.symbol <> b.symbol)
+SELECT x.exchange AS exchange_a, x.symbol AS symbol_a, y.exchange AS exchange_b, y.symbol AS symbol_b,
+       count(b.lr) AS n_hours,
+       CASE WHEN count(b.lr) >= 24 AND var_samp(a.lr) FILTER (b.lr IS NOT NULL) > 0 AND var_samp(b.lr) > 0
+            THEN corr(a.lr, b.lr) END AS corr
+FROM top x JOIN top y ON x.exchange <> y.exchange OR x.symbol <> y.symbol
+LEFT JOIN r a ON a.exchange = x.exchange AND a.symbol = x.symbol
+LEFT JOIN r b ON b.exchange = y.exchange AND b.symbol = y.symbol AND b.bin = a.bin
 GROUP BY ALL"""
 
 LARGEST_TRADES_DAILY_SQL = _MARKET_TRADES_SQL + f"""
