@@ -146,7 +146,9 @@ def epoch_ms_of(ts: str | Column) -> Column:
 
 def floor_div_by(x: str | Column, quantity: str | Column) -> Column:
     """Exact ``floor(x / quantity)`` for a per-row positive ``quantity`` column, at eight
-    decimals, as a bigint. Null when either side is null."""
+    decimals, as a bigint. Null when either side is null. A quantity that eight decimals cannot
+    hold, because it is too small or too large, is divided by as a double."""
     xd = as_col(x).cast(MEASURE_TYPE)
-    qd = as_col(quantity).try_cast(MEASURE_TYPE)
-    return F.call_function("div", xd - F.pmod(xd, qd), qd).cast("bigint")
+    qd = F.nullif(as_col(quantity).try_cast(MEASURE_TYPE), F.lit(0).cast(MEASURE_TYPE))
+    exact = F.call_function("div", xd - F.pmod(xd, qd), qd).cast("bigint")
+    return F.coalesce(exact, F.floor(xd.cast("double") / as_col(quantity).cast("double")))

@@ -261,7 +261,7 @@ def arrival_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def middle_value(values: str) -> Column:
     """Median of a numeric array column (mean of the two middle values for an even count)."""
-    arr = F.array_sort(F.col(values))
+    arr = F.sort_array(F.col(values))
     n = F.size(arr)
     upper = F.element_at(arr, F.floor(n / 2).cast("int") + 1)
     lower = F.element_at(arr, F.floor((n + 1) / 2).cast("int"))

@@ -194,7 +194,8 @@ CALIBRATED_SPAN_DAYS = 28
 def calibrated_dollar_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Dollar bars with a per-market threshold q = total traded value / (50 x 28), so each market
     averages 50 bars a day over the span. Bins are floor(running value / q), computed exactly as
-    floor(running value x 1400 / total) with per-market running totals across the cluster."""
+    floor(running value x 1400 / total) with per-market running totals across the cluster. A
+    market whose trades have no value at all gets one bar, bin 0."""
     t = market_trades(trades(spark, folder), ["cost"]).where(F.col("cost").isNotNull())
     t = t.select(*MARKET, "seq", "timestamp", "price", "amount", "cost")
     bars_total = CALIBRATED_BARS_PER_DAY * CALIBRATED_SPAN_DAYS
@@ -202,8 +203,9 @@ def calibrated_dollar_bars(spark: SparkSession, folder: str) -> DataFrame:
     d = running_totals(t, {"_c": F.col("cost")}, partition_by=MARKET, position=None)
     d = d.join(totals, MARKET)
     x = (d["_c"].cast(MEASURE_TYPE) * F.lit(bars_total)).cast("decimal(35,8)")
-    y = F.col("_total")
-    d = d.withColumn("cost_group", F.call_function("div", x - F.pmod(x, y), y).cast("bigint"))
+    y = F.nullif(F.col("_total"), F.lit(0).cast(MEASURE_TYPE))
+    bin_no = F.call_function("div", x - F.pmod(x, y), y).cast("bigint")
+    d = d.withColumn("cost_group", F.coalesce(bin_no, F.lit(0)))
     o = tick_order()
     b = d.groupBy(*MARKET, "cost_group").agg(
         F.first("_total").alias("_total"),
@@ -235,7 +237,7 @@ WITH v AS (SELECT DISTINCT ON (seq) * FROM trades WHERE timestamp IS NOT NULL
                    ROWS UNBOUNDED PRECEDING) * 100000000)::HUGEINT AS run,
                (sum(cost::DECIMAL(30,8)) OVER (PARTITION BY exchange, symbol) * 100000000)::HUGEINT AS total
         FROM c)
-SELECT exchange, symbol, ((run * 1400) // total)::BIGINT AS cost_group, any_value(total)::DOUBLE / 1e8 / 1400 AS q,
+SELECT exchange, symbol, coalesce((run * 1400) // nullif(total, 0), 0)::BIGINT AS cost_group, any_value(total)::DOUBLE / 1e8 / 1400 AS q,
        min(timestamp) AS first_ts, max(timestamp) AS last_ts,
        first(price ORDER BY timestamp, seq) AS open, max(price) AS high, min(price) AS low,
        last(price ORDER BY timestamp, seq) AS close, sum(cost)::DOUBLE AS value, count(*) AS trades

@@ -22,7 +22,7 @@ from ohlcforge.functions.columns import (
     utc_day,
 )
 from ohlcforge.operators.dedup import one_per_seq, one_per_trade, trade_key
-from ohlcforge.plans.workspace import output_path
+from ohlcforge.plans.workspace import input_output_path
 from ohlcforge.sources.stores import file_extension, latest_file_versions
 from ohlcforge.sources.tables import markets, trade_files, trades
 
@@ -99,9 +99,12 @@ def write_validated(validated: DataFrame, path: str) -> None:
 def trade_validation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Quarantine trade records that fail a rule, with every reason; clean records go to their
     own table. Returns the quarantine table as written."""
-    path = out or output_path(spark, "trade_validation")
-    write_validated(validate_trades(trades(spark, folder), markets(spark, folder)), path)
-    q = spark.read.parquet(f"{path}/outcome=quarantine")
+    path = out or input_output_path(spark, folder, "trade_validation")
+    validated = validate_trades(trades(spark, folder), markets(spark, folder))
+    write_validated(validated, path)
+    # With its schema given, the table can be read even when no record failed.
+    schema = validated.withColumn("outcome", F.lit("quarantine")).schema
+    q = spark.read.schema(schema).parquet(path).where(F.col("outcome") == "quarantine")
     return q.select("seq", "exchange", "symbol", "reasons")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ohlcforge.functions.columns import floor_div, triangular
 from ohlcforge.operators.bars import TICK_COLUMNS, bars
 from ohlcforge.operators.ordering import running_totals, sort_ticks
-from ohlcforge.plans.workspace import output_path
+from ohlcforge.plans.workspace import input_output_path
 from ohlcforge.sources.tables import trades
 
 
@@ -87,7 +87,7 @@ def write_sorted_ticks(ticks: DataFrame, path: str) -> None:
 def tick_ordering(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rewrite the arrival-ordered trade table as one sorted by trade time, and read it back."""
     cols = ["seq", "exchange", "symbol", "timestamp", "datetime", "price", "amount", "cost"]
-    path = out or output_path(spark, "sorted_ticks")
+    path = out or input_output_path(spark, folder, "sorted_ticks")
     write_sorted_ticks(trades(spark, folder).select(*cols), path)
     return sort_ticks(spark.read.parquet(path))
 

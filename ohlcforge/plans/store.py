@@ -10,8 +10,9 @@ simply repeated.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from ohlcforge.functions.columns import MS_PER_DAY, MS_PER_HOUR, floor_div_long,
 from ohlcforge.operators.bars import TICK_COLUMNS, bars
 from ohlcforge.plans.quality import TRADE_COLUMNS
 from ohlcforge.plans.requests import write_partitions
-from ohlcforge.plans.workspace import output_path
+from ohlcforge.plans.workspace import input_output_path
 from ohlcforge.sources.stores import READABLE_EXTENSION, file_extension
 from ohlcforge.sources.tables import stored_bars, trade_files, trades
 
@@ -54,12 +55,16 @@ def latest_stored(stored: DataFrame, *, tie_break: tuple[str, ...] = ()) -> Data
 
 
 def read_checkpoint(spark: SparkSession, path: str, default: int) -> int:
-    """The greatest checkpoint (epoch microseconds) stored at ``path``, or ``default``."""
+    """The greatest checkpoint (epoch microseconds) stored at ``path``, or ``default`` when none
+    was stored yet. Any other failure to read it is raised."""
     try:
-        row = spark.read.parquet(path).agg(F.max("checkpoint_us").alias("c")).first()
-    except Exception:
+        stored = spark.read.schema("checkpoint_us bigint").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return default
-    return default if row is None or row.c is None else int(row.c)
+    greatest = stored.agg(F.max("checkpoint_us").alias("c")).first().c
+    return default if greatest is None else int(greatest)
 
 
 def store_checkpoint(spark: SparkSession, path: str, value_us: int) -> None:
@@ -88,7 +93,7 @@ def stored_bars_upsert(spark: SparkSession, folder: str, out: str | None = None)
     )
     cols = [*BAR_KEY, *BAR_VALUES, "source"]
     merged = new.select(*cols).unionByName(kept.select(*cols))
-    path = out or output_path(spark, "bar_store_upsert")
+    path = out or input_output_path(spark, folder, "bar_store_upsert")
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(
         "exchange", "symbol", "unit", "quantity", "bin", "datetime", "open", "high", "low",
@@ -98,19 +103,26 @@ def stored_bars_upsert(spark: SparkSession, folder: str, out: str | None = None)
 
 def backfill_days(ticks: DataFrame, first_day: str, last_day: str, path: str) -> None:
     """Recompute per-market hourly bars for the UTC days ``first_day``..``last_day`` and replace
-    exactly those date partitions of the bar folder at ``path``."""
+    exactly those date partitions of the bar folder at ``path``. A day without trades gets an
+    empty partition."""
     start = utc_ms(f"{first_day}T00:00:00Z")
     end = utc_ms(f"{last_day}T00:00:00Z") + MS_PER_DAY
     t = ticks.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
     b = market_hourly_bars(t).withColumnRenamed("bin", "timestamp_group")
     b = b.withColumn("date", utc_day(F.col("timestamp_group") * MS_PER_HOUR))
     write_partitions(b, path, "date")
+    traded = {r.day for r in t.select(utc_day("timestamp").alias("day")).distinct().collect()}
+    day = date.fromisoformat(first_day)
+    while day <= date.fromisoformat(last_day):
+        if day not in traded:
+            b.where(F.lit(False)).drop("date").write.mode("overwrite").parquet(f"{path}/date={day}")
+        day += timedelta(days=1)
 
 
 def bar_backfill_overwrite(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Backfill 2026-03-10 to 2026-03-12: only those date partitions of the bar folder are
     replaced; returns the bars of those days as the folder holds them."""
-    path = out or output_path(spark, "bar_folder")
+    path = out or input_output_path(spark, folder, "bar_folder")
     backfill_days(trades(spark, folder), "2026-03-10", "2026-03-12", path)
     days = [F.lit(d).cast("date") for d in ("2026-03-10", "2026-03-11", "2026-03-12")]
     b = spark.read.parquet(path).where(F.col("date").isin(*days))
@@ -198,7 +210,7 @@ def incremental_bar_refresh(
     ``start`` on the first run), merge them into the bar store, then store the greatest
     ``landed_at`` read as the next checkpoint. Returns the store's bars for the hours touched
     by files landed after ``start``, so a rerun returns the same rows."""
-    root = store or output_path(spark, "incremental_bar_store")
+    root = store or input_output_path(spark, folder, "incremental_bar_store")
     start_us = utc_ms(start) * 1000
     since = read_checkpoint(spark, f"{root}/_checkpoints", start_us)
     files = trade_files(spark, folder)
@@ -291,7 +303,7 @@ def landed_file_ingest(
 ) -> DataFrame:
     """Incremental, restartable load of files landed after ``start`` (or the stored checkpoint)
     into the tick table; returns the rows loaded since ``start``."""
-    path = table or output_path(spark, "tick_table")
+    path = table or input_output_path(spark, folder, "tick_table")
     start_us = utc_ms(start) * 1000
     ingest_landed_files(
         spark, trades(spark, folder).select(*TRADE_COLUMNS), trade_files(spark, folder), path, start_us

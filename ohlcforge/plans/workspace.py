@@ -7,6 +7,8 @@ folder: set ``spark.checkpoint.dir`` (or pass explicit output paths) when it is
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import SparkSession
 
 
@@ -26,3 +28,9 @@ def shared_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A folder for a job's output below the shared folder: ``<shared>/ohlcforge/<parts...>``."""
     return "/".join([shared_dir(spark), "ohlcforge", *parts])
+
+
+def input_output_path(spark: SparkSession, folder: str, *parts: str) -> str:
+    """``output_path`` kept apart for each input ``folder``, so that jobs over different inputs
+    share neither results nor checkpoints."""
+    return output_path(spark, f"input-{sha256(folder.rstrip('/').encode()).hexdigest()[:16]}", *parts)
