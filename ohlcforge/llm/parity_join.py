@@ -59,10 +59,11 @@ _FOLDED = 8
 
 
 def _bands(largest: int) -> np.ndarray:
-    """First sizes of the bands, each about a quarter above the one before."""
+    """First sizes of the bands, each about half above the one before. Narrower bands would put
+    a document in more of them; wider ones would leave fewer shingles to a part."""
     edges = [1]
     while edges[-1] <= largest:
-        edges.append(max(edges[-1] + 1, edges[-1] * 5 // 4))
+        edges.append(max(edges[-1] + 1, edges[-1] * 3 // 2))
     return np.array(edges)
 
 
@@ -169,11 +170,12 @@ def near_equal_groups(
     full = rows.where("n_shingles > 0 and id is not null")
     classes = stage(full.groupBy("set_a", "set_b").agg(F.min("id").alias("first")), "equal-sets")
 
-    parts = full.select("id", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").count().where("count > 1")
-    firsts = classes.select(F.col("first").alias("id"))
-    about = full.join(firsts, "id", "left_semi").select("id", F.struct("n_shingles", "sketch").alias("about"))
-    meeting = parts.join(shared.select("part"), "part").distinct().join(about.dropDuplicates(["id"]), "id")
+    firsts = full.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
+    about = firsts.select("id", F.struct("n_shingles", "sketch").alias("about")).dropDuplicates(["id"])
+    # Both uses of the parts read one shuffle: they need the same columns in the same partitions.
+    parts = firsts.select("id", F.explode("parts").alias("part")).repartition("part")
+    shared = parts.groupBy("part").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    meeting = parts.join(shared.select("part"), "part").distinct().join(about, "id")
 
     tested = roots = None
     pivots_each = 1
