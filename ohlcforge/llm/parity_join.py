@@ -197,8 +197,9 @@ def near_equal_groups(
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stage(pairs, "sketch-pairs")
         tested = pairs if tested is None else tested.union(pairs)
-        found = _similar(pairs, _sets(_rows_of(texts, pairs), words), similarity)
-        roots = components(found if roots is None else found.union(roots))
+        found = stage(_similar(pairs, _sets(_rows_of(texts, pairs), words), similarity), "similar-pairs")
+        if not found.isEmpty():
+            roots = components(found if roots is None else found.union(roots))
         done = pivots.select("part", F.col("pivot.id").alias("id"))
         meeting = meeting.drop("root").join(done, ["part", "id"], "left_anti")
         pivots_each *= 8

@@ -29,12 +29,14 @@ def components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: each node hands its larger neighbours, then its
     smaller ones, to the smallest node next to it. Only links are held, never a whole component.
-    Links to itself and nulls are left out.
+    Links to itself and nulls are left out. Each step shuffles its links once by node, for both the
+    smallest neighbour and the join with it.
     """
 
     def tidy(a: str, b: str, rows: DataFrame) -> DataFrame:
         pair = rows.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-        return pair.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("node") != F.col("root"))).distinct()
+        known = F.col(a).isNotNull() & F.col(b).isNotNull()
+        return pair.where(known & (F.col("node") != F.col("root"))).repartition("node").distinct()
 
     def state(rows: DataFrame) -> tuple:
         return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
@@ -42,7 +44,7 @@ def components(links: DataFrame) -> DataFrame:
     edges = tidy("a", "b", links).checkpoint()
     before = state(edges)
     while True:
-        both = edges.union(edges.select("root", "node"))
+        both = edges.union(edges.select("root", "node")).repartition("node")
         least = both.groupBy("node").agg(F.min("root").alias("m"))
         least = least.select("node", F.least("m", "node").alias("m"))
         larger = both.join(least, "node").where(F.col("root") > F.col("node"))
