@@ -270,59 +270,4 @@ def stream_adaptive_imbalance_bars(
             yield label(h)
 
 
-def imbalance_state_map(signs: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """State map of a run of unit signs (-1, 0, 1) under tick imbalance bars closing at ``limit``.
-
-    For every open signed count s in -(limit-1) .. limit-1 that could enter the run, returns the
-    open count after the run and the number of bars closed inside it. Equal signs are taken a
-    run at a time: from s, a run of k signs v closes its first bar after limit - v*s of them and
-    then one every ``limit``.
-    """
-    states = np.arange(-(limit - 1), limit, dtype=np.int64)
-    closes = np.zeros(len(states), dtype=np.int64)
-    moves = signs[signs != 0].astype(np.int64)
-    if len(moves):
-        starts = np.concatenate(([0], np.flatnonzero(np.diff(moves)) + 1))
-        lengths = np.diff(np.concatenate((starts, [len(moves)])))
-        for v, k in zip(moves[starts].tolist(), lengths.tolist()):
-            over = k - (limit - v * states)
-            hit = over >= 0
-            closes += np.where(hit, 1 + over // limit, 0)
-            states = np.where(hit, v * (over % limit), states + v * k)
-    return states, closes
-
-
-def chunk_imbalance_map(pdf: pd.DataFrame, keys: list[str], limit: int) -> pd.DataFrame:
-    """One row for a chunk of a market's trades (``_pos`` gives their order): its state map
-    as ``exits`` and ``closes``, indexed by entry state + limit - 1."""
-    signs = pdf.sort_values("_pos")["sign"].to_numpy(dtype=np.int64)
-    exits, closes = imbalance_state_map(signs, limit)
-    row = {k: [pdf[k].iloc[0]] for k in keys + ["_chunk"]}
-    return pd.DataFrame({**row, "exits": [exits], "closes": [closes]})
-
-
-def chain_chunk_maps(pdf: pd.DataFrame, keys: list[str], limit: int) -> pd.DataFrame:
-    """Chain one market's chunk maps in chunk order: each chunk's entry state (the market starts
-    with no open total) and the number of bars closed before it."""
-    pdf = pdf.sort_values("_chunk")
-    state, offset, entries, offsets = 0, 0, [], []
-    for exits, closes in zip(pdf["exits"], pdf["closes"]):
-        entries.append(state)
-        offsets.append(offset)
-        i = state + limit - 1
-        state, offset = int(exits[i]), offset + int(closes[i])
-    return pdf[keys + ["_chunk"]].assign(entry=entries, offset=offsets)
-
-
-def label_chunk_imbalance(rows: pd.DataFrame, start: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Add ``bar_no`` and ``closes`` to one chunk's trades for tick imbalance bars, starting from
-    the chunk's entry state and bar offset."""
-    rows = rows.sort_values("_pos")
-    if not len(rows):
-        return rows.assign(bar_no=np.empty(0, dtype=np.int64), closes=np.empty(0, dtype=bool))
-    entry, offset = float(start["entry"].iloc[0]), int(start["offset"].iloc[0])
-    numbers, closes, _ = imbalance_scan(rows["sign"].to_numpy(dtype=np.float64), threshold, entry)
-    return rows.assign(bar_no=offset + numbers, closes=closes)
-
-
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,24 +14,23 @@ Rows that share a block are ordered by ``timestamp`` then ``seq``, null times fi
 null time form one block that comes before every other. Rows equal in both keys are identical
 copies, so whichever of them comes first the multiset of results is the same.
 
-A block is the unit one task sorts. Blocks are ``block_ms`` of trade time (one minute by
-default), and a block holding more than ``max_block_rows`` rows -- a burst, or a market carrying a
-large share of the table -- is split further: into single milliseconds, and a millisecond that is
-still too large into ranges of the tie-breaker (``seq``). Both splits follow the sort order, so
-offsets stay exact; only identical copies of one record can never be split.
+A block is the unit one task sorts: ``block_ms`` of trade time, ten seconds by default. Rows without a
+time are cut into blocks by ranges of the tie-breaker (``seq``) instead. Both cuts are the same
+whatever the number of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ohlcforge.functions.columns import MEASURE_TYPE, TOTAL_TYPE, floor_div_long
 
-DEFAULT_BLOCK_MS = 60_000
-DEFAULT_MAX_BLOCK_ROWS = 2_000_000
+DEFAULT_BLOCK_MS = 10_000
+#: Width of the tie-breaker ranges that rows without a time are cut into.
+UNTIMED_RANGE = 1_000_000
 
 _KEY = "_ohlc_key"
 _INTEGRAL = ("bigint", "int", "smallint", "tinyint")
@@ -42,16 +41,10 @@ def _order_cols(order_by: Sequence[str]) -> list[Column]:
 
 
 def _with_block(
-    df: DataFrame,
-    parts: Sequence[str],
-    order_by: Sequence[str],
-    time_col: str,
-    block_ms: int,
-    max_block_rows: int | None,
+    df: DataFrame, parts: Sequence[str], order_by: Sequence[str], time_col: str, block_ms: int
 ) -> DataFrame:
-    """Add the block key ``struct(p, b, t, q)``: the partition key ``p``, the time block ``b``,
-    and -- only inside blocks holding more than ``max_block_rows`` rows -- the millisecond ``t``
-    and, inside milliseconds still over the bound, the tie-breaker range ``q``.
+    """Add the block key ``struct(p, b, q)``: the partition key ``p``, the time block ``b`` and, for
+    rows without a time, the range ``q`` of the tie-breaker.
 
     One struct column serves as grouping key, join key and window partition, so the join of
     block offsets and the window that follows need a single shuffle of the rows.
@@ -59,49 +52,23 @@ def _with_block(
     if block_ms <= 0:
         raise ValueError(f"block_ms must be above 0, got {block_ms}")
     part = F.struct(*[F.col(c) for c in parts]) if parts else F.lit(0)
-    d = df.withColumn(
-        "_cb", F.struct(part.alias("p"), floor_div_long(time_col, int(block_ms)).alias("b"))
-    )
-    no_long = F.lit(None).cast("bigint")
-    sub_t, sub_q, temp = no_long, no_long, ["_cb"]
-    if max_block_rows:
-        # A block over the bound holds more than 1/max_block_rows of all rows, so this table
-        # has at most rows / max_block_rows entries: a proven bound, broadcast.
-        hot_blocks = (
-            d.groupBy("_cb").agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > max_block_rows).select(F.col("_cb").alias("_hb"))
-        )
-        d = d.join(F.broadcast(hot_blocks), F.col("_cb") == F.col("_hb"), "left")
-        sub_t = F.when(F.col("_hb").isNotNull(), F.col(time_col))
-        temp.append("_hb")
-        tie = order_by[1] if len(order_by) > 1 else None
-        if tie is not None and dict(df.dtypes).get(tie) in _INTEGRAL:
-            d = d.withColumn("_cm", F.struct(F.col("_cb").alias("c"), sub_t.alias("t")))
-            hot_ms = (
-                d.where(F.col("_hb").isNotNull())
-                .groupBy("_cm")
-                .agg(F.count(F.lit(1)).alias("_n"), F.min(tie).alias("_lo"), F.max(tie).alias("_hi"))
-                .where(F.col("_n") > max_block_rows)
-            )
-            pieces = F.ceil(F.col("_n") / F.lit(max_block_rows))
-            hot_ms = hot_ms.select(
-                F.col("_cm").alias("_hm"), "_lo",
-                F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / pieces).cast("bigint").alias("_w"),
-            )
-            # Same bound as above: each entry stands for more than max_block_rows rows.
-            d = d.join(F.broadcast(hot_ms), F.col("_cm") == F.col("_hm"), "left")
-            sub_q = F.when(
-                F.col("_w").isNotNull(), F.call_function("div", F.col(tie) - F.col("_lo"), F.col("_w"))
-            ).cast("bigint")
-            temp += ["_cm", "_hm", "_lo", "_w"]
-    key = F.struct(
-        F.col("_cb.p").alias("p"), F.col("_cb.b").alias("b"), sub_t.alias("t"), sub_q.alias("q")
+    untimed = F.lit(None).cast("bigint")
+    if len(order_by) > 1 and dict(df.dtypes).get(order_by[1]) in _INTEGRAL:
+        untimed = F.when(F.col(time_col).isNull(), floor_div_long(order_by[1], UNTIMED_RANGE))
+    return df.withColumn(
+        _KEY, F.struct(part.alias("p"), floor_div_long(time_col, int(block_ms)).alias("b"), untimed.alias("q"))
     )
-    return d.withColumn(_KEY, key).drop(*temp)
 
 
-def _summary_order() -> list[Column]:
-    return [F.col(f"{_KEY}.{f}").asc_nulls_first() for f in ("b", "t", "q")]
+def _earlier_blocks() -> WindowSpec:
+    """Over block summaries: the blocks of the same key before this one."""
+    order = [F.col(f"{_KEY}.{f}").asc_nulls_first() for f in ("b", "q")]
+    return Window.partitionBy(F.col(f"{_KEY}.p")).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _in_block(order_by: Sequence[str], end: int = Window.currentRow) -> WindowSpec:
+    """Over rows: those of the same block up to this one, or up to the one before if ``end`` is -1."""
+    return Window.partitionBy(_KEY).orderBy(*_order_cols(order_by)).rowsBetween(Window.unboundedPreceding, end)
 
 
 def _attach(rows: DataFrame, table: DataFrame) -> DataFrame:
@@ -120,7 +87,6 @@ def running_totals(
     time_col: str = "timestamp",
     position: str | None = "tick",
     block_ms: int = DEFAULT_BLOCK_MS,
-    max_block_rows: int | None = DEFAULT_MAX_BLOCK_ROWS,
 ) -> DataFrame:
     """Add a zero-based position and inclusive running totals in tick order.
 
@@ -130,7 +96,7 @@ def running_totals(
     the position and totals restart for each key.
     """
     measures = dict(measures or {})
-    d = _with_block(df, list(partition_by), order_by, time_col, block_ms, max_block_rows)
+    d = _with_block(df, list(partition_by), order_by, time_col, block_ms)
     for name, expr in measures.items():
         d = d.withColumn(f"_m_{name}", expr.try_cast(MEASURE_TYPE))
 
@@ -138,11 +104,7 @@ def running_totals(
         F.count(F.lit(1)).alias("_bn"),
         *[F.sum(f"_m_{n}").alias(f"_bs_{n}") for n in measures],
     )
-    before = (
-        Window.partitionBy(F.col(f"{_KEY}.p"))
-        .orderBy(*_summary_order())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    before = _earlier_blocks()
     offsets = summary.select(
         F.col(_KEY).alias("_rk"),
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).cast("bigint").alias("_on"),
@@ -155,11 +117,7 @@ def running_totals(
     )
     d = _attach(d, offsets)
 
-    upto = (
-        Window.partitionBy(_KEY)
-        .orderBy(*_order_cols(order_by))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    upto = _in_block(order_by)
     if position:
         d = d.withColumn(position, F.col("_on") + F.count(F.lit(1)).over(upto) - F.lit(1))
     for n in measures:
@@ -180,7 +138,6 @@ def carry_last(
     time_col: str = "timestamp",
     inclusive: bool = True,
     block_ms: int = DEFAULT_BLOCK_MS,
-    max_block_rows: int | None = DEFAULT_MAX_BLOCK_ROWS,
 ) -> DataFrame:
     """Add ``out``: the last non-null ``value`` at or before each row (strictly before when
     ``inclusive`` is false), in tick order within each key. Null when there is none.
@@ -188,27 +145,18 @@ def carry_last(
     The value of the previous row is ``carry_last(df, F.struct(v), ..., inclusive=False)`` and then
     ``out.field``: a struct is never null even when ``v`` is.
     """
-    d = _with_block(df, list(partition_by), order_by, time_col, block_ms, max_block_rows)
+    d = _with_block(df, list(partition_by), order_by, time_col, block_ms)
     d = d.withColumn("_cv", value)
     order_key = F.struct(*[F.col(c) for c in order_by])
     summary = d.groupBy(_KEY).agg(
         F.max_by(F.col("_cv"), F.when(F.col("_cv").isNotNull(), order_key)).alias("_blast")
     )
-    before = (
-        Window.partitionBy(F.col(f"{_KEY}.p"))
-        .orderBy(*_summary_order())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    before = _earlier_blocks()
     carried = summary.select(
         F.col(_KEY).alias("_rk"), F.last("_blast", ignorenulls=True).over(before).alias("_carried")
     )
     d = _attach(d, carried)
-    frame_end = Window.currentRow if inclusive else -1
-    within = (
-        Window.partitionBy(_KEY)
-        .orderBy(*_order_cols(order_by))
-        .rowsBetween(Window.unboundedPreceding, frame_end)
-    )
+    within = _in_block(order_by, Window.currentRow if inclusive else -1)
     d = d.withColumn(out, F.coalesce(F.last("_cv", ignorenulls=True).over(within), F.col("_carried")))
     return d.drop(_KEY, "_cv", "_carried")
 
@@ -222,7 +170,6 @@ def previous_value(
     order_by: Sequence[str] = ("timestamp", "seq"),
     time_col: str = "timestamp",
     block_ms: int = DEFAULT_BLOCK_MS,
-    max_block_rows: int | None = DEFAULT_MAX_BLOCK_ROWS,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row in tick order within each key (null for the
     first row), like ``lag`` over a window with no single-task bottleneck."""
@@ -236,16 +183,84 @@ def previous_value(
         time_col=time_col,
         inclusive=False,
         block_ms=block_ms,
-        max_block_rows=max_block_rows,
     )
     return d.withColumn(out, F.col("_prev.v")).drop("_prev")
 
 
-def tick_index(
-    df: DataFrame, *, block_ms: int = DEFAULT_BLOCK_MS, max_block_rows: int | None = DEFAULT_MAX_BLOCK_ROWS
+def last_mark(
+    df: DataFrame,
+    value: str,
+    mark: Callable[[Column, Column], Column],
+    out: str,
+    *,
+    partition_by: Sequence[str] = (),
+    order_by: Sequence[str] = ("timestamp", "seq"),
+    time_col: str = "timestamp",
+    block_ms: int = DEFAULT_BLOCK_MS,
+) -> DataFrame:
+    """Add ``out``: the last non-null ``mark(value, previous value)`` at or before each row, in tick
+    order within each key. The first row's previous value is null.
+
+    Does in one pass what ``previous_value`` and then ``carry_last`` would do in two: a block's first
+    row is marked in the block summaries, where the value before it is known.
+    """
+    d = _with_block(df, list(partition_by), order_by, time_col, block_ms)
+    at = F.struct(*[F.col(c) for c in order_by])
+    # A struct tells a null value from no row at all.
+    d = d.withColumn("_before", F.last(F.struct(F.col(value).alias("v"))).over(_in_block(order_by, -1)))
+    d = d.withColumn("_mark", F.when(F.col("_before").isNotNull(), mark(F.col(value), F.col("_before.v"))))
+    summary = d.groupBy(_KEY).agg(
+        F.min_by(F.struct(F.col(value).alias("v")), at).alias("_first"),
+        F.max_by(F.struct(F.col(value).alias("v")), at).alias("_last"),
+        F.max_by("_mark", F.when(F.col("_mark").isNotNull(), at)).alias("_inner"),
+    )
+    before = _earlier_blocks()
+    summary = summary.withColumn("_first_mark", mark(F.col("_first.v"), F.last("_last").over(before)["v"]))
+    carried = F.last(F.coalesce("_inner", "_first_mark"), ignorenulls=True).over(before)
+    marks = summary.select(F.col(_KEY).alias("_rk"), F.coalesce("_first_mark", carried).alias("_entry"))
+    d = _attach(d, marks)
+    d = d.withColumn(out, F.coalesce(F.last("_mark", ignorenulls=True).over(_in_block(order_by)), F.col("_entry")))
+    return d.drop(_KEY, "_before", "_mark", "_entry")
+
+
+def count_changes(
+    df: DataFrame,
+    value: Column,
+    start: Column,
+    count: str,
+    changed: str,
+    *,
+    partition_by: Sequence[str] = (),
+    order_by: Sequence[str] = ("timestamp", "seq"),
+    time_col: str = "timestamp",
+    block_ms: int = DEFAULT_BLOCK_MS,
 ) -> DataFrame:
+    """Add ``changed``, whether ``value`` is set and differs from the last one set before (``start``
+    if none was), and ``count``, the number of changed rows before this one, in tick order within
+    each key."""
+    d = _with_block(df, list(partition_by), order_by, time_col, block_ms).withColumn("_v", value)
+    at = F.when(F.col("_v").isNotNull(), F.struct(*[F.col(c) for c in order_by]))
+    d = d.withColumn("_before", F.last("_v", ignorenulls=True).over(_in_block(order_by, -1)))
+    summary = d.groupBy(_KEY).agg(
+        F.min_by("_v", at).alias("_first"),
+        F.max_by("_v", at).alias("_last"),
+        F.count_if(F.col("_v") != F.col("_before")).alias("_inner"),
+    )
+    before = _earlier_blocks()
+    summary = summary.withColumn("_entry", F.coalesce(F.last("_last", ignorenulls=True).over(before), start))
+    changes = F.col("_inner") + F.coalesce((F.col("_first") != F.col("_entry")).cast("int"), F.lit(0))
+    summary = summary.withColumn("_changes", changes)
+    earlier = F.coalesce(F.sum("_changes").over(before), F.lit(0))
+    d = _attach(d, summary.select(F.col(_KEY).alias("_rk"), "_entry", earlier.alias("_earlier")))
+    differs = F.col("_v") != F.coalesce("_before", "_entry")
+    d = d.withColumn(changed, F.coalesce(differs, F.lit(False)))
+    d = d.withColumn(count, F.col("_earlier") + F.count_if(F.col(changed)).over(_in_block(order_by, -1)))
+    return d.drop(_KEY, "_v", "_before", "_entry", "_earlier")
+
+
+def tick_index(df: DataFrame, *, block_ms: int = DEFAULT_BLOCK_MS) -> DataFrame:
     """Every row with its zero-based position ``tick`` in global tick order."""
-    return running_totals(df, {}, position="tick", block_ms=block_ms, max_block_rows=max_block_rows)
+    return running_totals(df, {}, position="tick", block_ms=block_ms)
 
 
 def sort_ticks(df: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ohlcforge.functions.columns import exact_sum
-from ohlcforge.operators.ordering import DEFAULT_BLOCK_MS, carry_last, previous_value, running_totals
+from ohlcforge.operators.ordering import DEFAULT_BLOCK_MS, last_mark, previous_value, running_totals
 
 MARKET = ("exchange", "symbol")
 
@@ -28,13 +28,11 @@ def tick_rule_sign(
 ) -> DataFrame:
     """Sign trades by the tick rule: +1 when the price rose from the market's previous trade, -1
     when it fell, the previous sign when unchanged, and 0 until the first change."""
-    d = previous_value(trades, "price", "_prev_price", partition_by=by, block_ms=block_ms)
-    change = F.signum(F.col("price") - F.col("_prev_price")).cast("int")
-    d = d.withColumn("_move", F.when(change != 0, change))
-    d = carry_last(d, F.col("_move"), "_sign", partition_by=by, inclusive=True, block_ms=block_ms)
-    return d.withColumn(out, F.coalesce(F.col("_sign"), F.lit(0)).cast("int")).drop(
-        "_prev_price", "_move", "_sign"
+    d = last_mark(
+        trades, "price", lambda price, before: F.nullif(F.signum(price - before), F.lit(0.0)), "_sign",
+        partition_by=by, block_ms=block_ms,
     )
+    return d.withColumn(out, F.coalesce(F.col("_sign"), F.lit(0)).cast("int")).drop("_sign")
 
 
 def session_starts(
@@ -47,11 +45,11 @@ def session_starts(
 ) -> DataFrame:
     """Label each trade with the first timestamp of its activity session: a new session starts
     when a trade comes more than ``gap_ms`` after the market's previous trade."""
-    d = previous_value(trades, "timestamp", "_prev_ts", partition_by=by, block_ms=block_ms)
-    starts = F.col("_prev_ts").isNull() | ((F.col("timestamp") - F.col("_prev_ts")) > gap_ms)
-    d = d.withColumn("_start", F.when(starts, F.col("timestamp")))
-    d = carry_last(d, F.col("_start"), out, partition_by=by, inclusive=True, block_ms=block_ms)
-    return d.drop("_prev_ts", "_start")
+
+    def start(time: Column, before: Column) -> Column:
+        return F.when(before.isNull() | (time - before > gap_ms), time)
+
+    return last_mark(trades, "timestamp", start, out, partition_by=by, block_ms=block_ms)
 
 
 def sessions(trades: DataFrame, gap_ms: int, *, by: Sequence[str] = MARKET) -> DataFrame:

@@ -5,9 +5,9 @@ Trades are the market trade set (see ``ohlcforge.operators.dedup``), signed by t
 (``ohlcforge.operators.sequence.tick_rule_sign``, computed across the cluster).
 
 Imbalance and runs bars reset their totals whenever a bar closes, so where one bar ends depends on
-where the previous one ended. Tick imbalance bars have an open state of few values (a signed
-count strictly inside the threshold), so they are labelled exactly in parallel chunks of each
-market (``ohlcforge.operators.state_scan``). The other bars carry a real-valued or history-
+where the previous one ended. Signs are -1, 0 or 1, so a tick imbalance bar closes with the running
+total of signs exactly on a multiple of the threshold; those bars are plain running totals. The
+other bars carry a real-valued or history-
 dependent state; their scan streams each market's trades in tick order through a numpy kernel
 (an iterator ``applyInPandas`` over a sorted, spillable partition), holding only the open bar.
 Cleaning, signing and the roll-up of labelled trades into bars run as ordinary Spark stages.
@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 from ohlcforge.functions.columns import MEASURE_TYPE, exact_decimal, exact_sum, tick_order
 from ohlcforge.operators import kernels
 from ohlcforge.operators.dedup import market_trades
-from ohlcforge.operators.ordering import running_totals
+from ohlcforge.operators.ordering import DEFAULT_BLOCK_MS, count_changes, running_totals
 from ohlcforge.operators.sequence import tick_rule_sign
-from ohlcforge.operators.state_scan import DEFAULT_CHUNK_ROWS, tick_imbalance_labels
 from ohlcforge.sources.tables import trades
 
 MARKET = ["exchange", "symbol"]
@@ -39,10 +38,10 @@ _LABELLED_SCHEMA = (
 )
 
 
-def signed_trades(spark: SparkSession, folder: str) -> DataFrame:
+def signed_trades(spark: SparkSession, folder: str, block_ms: int = DEFAULT_BLOCK_MS) -> DataFrame:
     """Market trades of the folder with their tick-rule ``sign``."""
     t = market_trades(trades(spark, folder), ["cost"])
-    return tick_rule_sign(t).select(*MARKET, "seq", "timestamp", "price", "amount", "cost", "sign")
+    return tick_rule_sign(t, block_ms=block_ms).select(*MARKET, "seq", "timestamp", "price", "amount", "cost", "sign")
 
 
 def in_tick_order(signed: DataFrame) -> DataFrame:
@@ -101,13 +100,24 @@ def _signed_sum(weight: str | None) -> Column:
     return F.sum(F.col("sign") * w)
 
 
+def tick_imbalance_labels(signed: DataFrame, threshold: int, block_ms: int = DEFAULT_BLOCK_MS) -> DataFrame:
+    """Add ``bar_no`` (from 0 per market) and ``closes`` (the trade that closes its bar) to signed
+    trades. Bars start where the running total of signs is a multiple of ``threshold``, so they
+    close at the first trade where it is another one."""
+    if threshold < 1 or threshold != int(threshold):
+        raise ValueError(f"threshold must be a whole number above 0, got {threshold}")
+    d = running_totals(signed, {"_total": F.col("sign")}, partition_by=MARKET, position=None, block_ms=block_ms)
+    total = F.col("_total").cast("bigint")
+    multiple = F.when(total % int(threshold) == 0, total)
+    d = count_changes(d, multiple, F.lit(0), "bar_no", "closes", partition_by=MARKET, block_ms=block_ms)
+    return d.drop("_total")
+
+
 def tick_imbalance_bars(
-    spark: SparkSession, folder: str, threshold: float = 20, chunk_rows: int = DEFAULT_CHUNK_ROWS
+    spark: SparkSession, folder: str, threshold: int = 20, block_ms: int = DEFAULT_BLOCK_MS
 ) -> DataFrame:
-    """Tick imbalance bars: a bar closes when its signed trade count reaches 20 in size. The
-    open count takes few values, so the scan runs exactly in parallel chunks of each market
-    (``ohlcforge.operators.state_scan``)."""
-    lab = tick_imbalance_labels(signed_trades(spark, folder), threshold, by=MARKET, chunk_rows=chunk_rows)
+    """Tick imbalance bars: a bar closes when its signed trade count reaches 20 in size."""
+    lab = tick_imbalance_labels(signed_trades(spark, folder, block_ms), threshold, block_ms)
     b = _bar_frame(lab, exact_sum("amount").alias("volume"), _signed_sum(None).cast("bigint").alias("imbalance"))
     return b.select(
         *MARKET, "bar_no", "first_ts", "last_ts", "open", "high", "low", "close", "volume",

@@ -58,20 +58,6 @@ def test_streamed_batches_match_whole_series():
     assert list(np.concatenate(parts)) == list(whole)
 
 
-@pytest.mark.parametrize("limit", [1, 2, 5])
-def test_imbalance_state_map_matches_simulation(limit):
-    rng = np.random.default_rng(limit)
-    signs = rng.choice([-1, 0, 1], size=300, p=[0.4, 0.2, 0.4])
-    exits, closes = kernels.imbalance_state_map(signs, limit)
-    for i, entry in enumerate(range(-(limit - 1), limit)):
-        state, closed = entry, 0
-        for v in signs:
-            state += v
-            if abs(state) >= limit:
-                state, closed = 0, closed + 1
-        assert (exits[i], closes[i]) == (state, closed)
-
-
 @pytest.fixture(scope="module")
 def signed_trades(sf001):
     signs = duck(sf001, an.TICK_RULE_SIGNS_SQL)
@@ -112,14 +98,14 @@ def _cost(row):
     return 0.0 if row.cost is None or math.isnan(row.cost) else row.cost
 
 
-@pytest.mark.parametrize("chunk_rows", [ib.DEFAULT_CHUNK_ROWS, 37, 500])
-def test_tick_imbalance_bars(spark, sf001, signed_trades, chunk_rows):
+@pytest.mark.parametrize("block_ms", [1_000, 10_000, 86_400_000])
+def test_tick_imbalance_bars(spark, sf001, signed_trades, block_ms):
     def closes(acc, row):
         acc["s"] = acc.get("s", 0) + row.sign
         return abs(acc["s"]) >= 20
 
     expected = _sequential_bars(signed_trades, closes)
-    got = ib.tick_imbalance_bars(spark, sf001, chunk_rows=chunk_rows).collect()
+    got = ib.tick_imbalance_bars(spark, sf001, block_ms=block_ms).collect()
     _check(got, expected, {"imbalance": lambda rs: sum(r.sign for r in rs)})
 
 
@@ -188,14 +174,12 @@ def test_calibrated_dollar_bars(spark, data_root, scale):
     assert_same_rows(ib.calibrated_dollar_bars(spark, folder), duck(folder, ib.CALIBRATED_DOLLAR_BARS_SQL))
 
 
-@pytest.mark.parametrize("chunk_rows", [3, 50])
-def test_chunked_tick_imbalance_matches_streamed_scan_on_odd_rows(spark, data_root, chunk_rows):
-    from ohlcforge.operators.state_scan import tick_imbalance_labels
-
+@pytest.mark.parametrize("threshold", [1, 3, 20])
+def test_tick_imbalance_matches_streamed_scan_on_odd_rows(spark, data_root, threshold):
     signed = ib.signed_trades(spark, f"{data_root}/odd")
-    chunked = tick_imbalance_labels(signed, 20, by=ib.MARKET, chunk_rows=chunk_rows)
-    streamed = ib._label(signed, ib.imbalance_labeller(None, 20))
+    totals = ib.tick_imbalance_labels(signed, threshold)
+    streamed = ib._label(signed, ib.imbalance_labeller(None, threshold))
     cols = [*ib.MARKET, "seq", "bar_no", "closes"]
-    got = sorted(tuple(r) for r in chunked.select(*cols).collect())
+    got = sorted(tuple(r) for r in totals.select(*cols).collect())
     want = sorted(tuple(r) for r in streamed.select(*cols).collect())
     assert got == want and len(got) > 0

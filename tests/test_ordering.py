@@ -1,22 +1,24 @@
-"""Blocked running totals and carried values, with busy blocks split, against plain windows."""
+"""Blocked running totals and carried values at several block sizes against plain windows."""
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ohlcforge.operators import ordering
 from ohlcforge.operators.ordering import carry_last, previous_value, running_totals
 from ohlcforge.plans import reference_bars as rb
 from tests.compare import assert_same_rows, duck
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("block_ms,max_rows", [(3_600_000, 3), (60_000, 1), (86_400_000, None)])
-def test_global_running_totals_any_split(spark, data_root, scale, block_ms, max_rows):
+@pytest.mark.parametrize("block_ms", [1, 60_000, 86_400_000])
+def test_global_running_totals_any_block_size(spark, data_root, scale, block_ms):
     folder = f"{data_root}/{scale}"
     t = spark.read.parquet(f"{folder}/trades.parquet").select("seq", "timestamp", "amount", "cost")
     d = running_totals(
         t, {"amount_cumsum": F.col("amount"), "cost_cumsum": F.col("cost")},
-        block_ms=block_ms, max_block_rows=max_rows,
+        block_ms=block_ms,
     ).select("seq", "tick", F.expr("cast(tick * (tick + 1) div 2 as bigint)").alias("tick_cumsum"),
              "amount_cumsum", "cost_cumsum")
     assert_same_rows(d, duck(folder, rb.RUNNING_TOTALS_SQL))
@@ -34,11 +36,12 @@ def _hot_millisecond_rows():
     return rows
 
 
-def test_hot_millisecond_split_matches_sorted_cumsum(spark):
+@pytest.mark.parametrize("block_ms", [1, 3, 1_000])
+def test_hot_millisecond_matches_sorted_cumsum(spark, block_ms):
     schema = "market string, seq long, timestamp long, amount double"
     df = spark.createDataFrame(_hot_millisecond_rows(), schema)
     got = running_totals(
-        df, {"total": F.col("amount")}, partition_by=["market"], block_ms=1_000, max_block_rows=4
+        df, {"total": F.col("amount")}, partition_by=["market"], block_ms=block_ms
     ).toPandas()
     pdf = pd.DataFrame(_hot_millisecond_rows(), columns=["market", "seq", "timestamp", "amount"])
     pdf["_t"] = pdf["timestamp"].fillna(-1e18)
@@ -56,15 +59,16 @@ def test_hot_millisecond_split_matches_sorted_cumsum(spark):
         assert (x is None and (y is None or pd.isna(y))) or abs(x - y) < 1e-9
 
 
-def test_carried_values_with_split_blocks(spark):
+@pytest.mark.parametrize("block_ms", [1, 3, 1_000])
+def test_carried_values_any_block_size(spark, block_ms):
     schema = "market string, seq long, timestamp long, amount double"
     df = spark.createDataFrame(_hot_millisecond_rows(), schema)
     got = previous_value(
-        df, "seq", "prev", partition_by=["market"], block_ms=1_000, max_block_rows=4
+        df, "seq", "prev", partition_by=["market"], block_ms=block_ms
     )
     got = carry_last(
         got, F.when(F.col("amount") > 1, F.col("seq")), "last_big", partition_by=["market"],
-        block_ms=1_000, max_block_rows=4,
+        block_ms=block_ms,
     ).toPandas()
     pdf = pd.DataFrame(_hot_millisecond_rows(), columns=["market", "seq", "timestamp", "amount"])
     pdf["_t"] = pdf["timestamp"].fillna(-1e18)
@@ -77,3 +81,32 @@ def test_carried_values_with_split_blocks(spark):
     have = sorted((key((r.market, r.seq, r.prev, r.last_big)) for r in got.itertuples()))
     want = sorted((key((r.market, r.seq, r.prev, r.last_big)) for r in pdf.itertuples()))
     assert have == want
+
+
+@pytest.mark.parametrize("block_ms", [1, 3, 1_000])
+def test_marks_and_changes_any_block_size(spark, monkeypatch, block_ms):
+    monkeypatch.setattr(ordering, "UNTIMED_RANGE", 2)
+    rng = np.random.default_rng(3)
+    rows = [(m, i, None if i < 7 else int(i // 3), int(v) if v else None)
+            for m in ("A", "B", "C") for i, v in enumerate(rng.integers(0, 4, 60))]
+    df = spark.createDataFrame(rows, "market string, seq long, timestamp long, v long")
+
+    def rise(now, before):
+        return F.when(now > before, now)
+
+    got = ordering.last_mark(df, "v", rise, "rise", partition_by=["market"], block_ms=block_ms)
+    got = ordering.count_changes(
+        got, F.col("v"), F.lit(2), "n", "changed", partition_by=["market"], block_ms=block_ms
+    )
+    want = []
+    for market in ("A", "B", "C"):
+        before = mark = None
+        last, n = 2, 0
+        for _, seq, _, v in (r for r in rows if r[0] == market):
+            if v is not None and before is not None and v > before:
+                mark = v
+            changed = v is not None and v != last
+            want.append((market, seq, mark, n, changed))
+            before, last, n = v, v if v is not None else last, n + changed
+    have = got.select("market", "seq", "rise", "n", "changed").orderBy("market", "seq").collect()
+    assert [tuple(r) for r in have] == want
