@@ -1,10 +1,13 @@
 """Store-address and bar-request jobs against DuckDB statements, plus argument checks."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ohlcforge.operators.bars import bars, require_columns
+from ohlcforge.plans import reference_bars as rb
 from ohlcforge.plans import requests as rq
 from ohlcforge.sources import stores
+from ohlcforge.sources.tables import bar_requests, trade_files, trades
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -63,3 +66,34 @@ def test_bad_bar_arguments(spark, unit, quantity):
     )
     with pytest.raises(ValueError):
         bars(df, unit, quantity)
+
+
+def test_bars_straight_from_a_store_file(spark, sf0001):
+    bucket, name = sf0001.rsplit("/", 1)
+    path = f"{name}/trades.parquet"
+    got = rq.store_file_bars(spark, "file", bucket, [path])
+    assert_same_rows(got, duck(sf0001, rb.HOURLY_TIME_BARS_SQL))
+    with pytest.raises(ValueError, match="csv"):
+        rq.store_file_bars(spark, "file", bucket, [path, "trades.csv"])
+    with pytest.raises(ValueError, match="ftp"):
+        rq.store_file_bars(spark, "ftp", bucket, [path])
+
+
+def test_address_of_another_file_type_is_rejected(spark, sf0001):
+    t, files = trades(spark, sf0001), trade_files(spark, sf0001)
+    with pytest.raises(ValueError, match="csv"):
+        stores.ticks_at_address(t, files, "gcsfs", "tp-capture", "tidepool/2026/03/01/120000-7.csv")
+
+
+def test_batch_leaves_out_bars_of_requests_that_became_invalid(spark, sf0001, tmp_path):
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    requests = bar_requests(spark, sf0001)
+    for name in ("trades", "trade_files"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    requests.write.parquet(f"{folder}/bar_requests.parquet")
+    ids = {r.request_id for r in rq.bar_request_batch(spark, folder, out).select("request_id").distinct().collect()}
+    gone = min(ids)
+    changed = requests.withColumn("unit", F.when(F.col("request_id") == gone, "days").otherwise(F.col("unit")))
+    changed.write.mode("overwrite").parquet(f"{folder}/bar_requests.parquet")
+    again = rq.bar_request_batch(spark, folder, out).select("request_id").distinct().collect()
+    assert {r.request_id for r in again} == ids - {gone}
