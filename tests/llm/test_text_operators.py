@@ -153,6 +153,35 @@ def test_class_model_beats_word_counts_on_held_out_text(spark, sf001, empty):
     assert sorted((r.n_tokens, r.n_known) for r in scored.collect()) == [(1, 0), (3, 0)]
 
 
+def test_every_repeated_word_has_a_class(spark):
+    """However few words the exchange takes, a text's probability is that of a plain class model."""
+    texts = [f"the {a} {b} the {a} now" for a in ("cat", "dog", "cow") for b in ("sat", "ran", "ate")] * 2 + ["once"]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string").repartition(3)
+    model = class_ngrams.train(frame.select("text"), n_classes=3, clustered=4, contexts=2)
+    kinds = {r.word: (r.n, r["class"]) for r in model.others.collect()}
+    assert sorted(n for n, kind in kinds.values() if kind is not None) == [6, 6, 6, 12, 12]
+    assert [n for n, kind in kinds.values() if kind is None] == [1]
+
+    tokens, first = class_ngrams._tokens(pa.array(texts))
+    known = dict(zip(model.words.tolist(), model.classes.tolist(), strict=False))
+    kind = [known[t] if t in known else kinds[t - (t >> 63 << 64)][1] for t in tokens.tolist()]
+    kind = [3 if k is None else k for k in kind]
+    steps, sizes, n = defaultdict(lambda: 0.5), defaultdict(int), defaultdict(int)
+    for i, t in enumerate(tokens.tolist()):
+        steps[kind[i - 1], kind[i]] += 1
+        sizes[kind[i]] += 1
+        n[t] += 1
+    for r in class_ngrams.score(frame, model).collect():
+        chance = 1.0
+        for i in range(first[r.doc_id], first[r.doc_id + 1]):
+            before = kind[i - 1] if i > first[r.doc_id] else kind[-1]
+            chance *= steps[before, kind[i]] / sum(steps[before, k] for k in range(4))
+            t = int(tokens[i])
+            chance *= (n[t] + 1) / (sizes[3] + 2) if kind[i] == 3 else n[t] / sizes[kind[i]]
+        assert 10**r.score == pytest.approx(chance)
+        assert r.n_known == r.n_tokens
+
+
 def test_url_verdicts(spark):
     urls = ["http://Example.org/es/1", "http://a.net/x", "https://www.a.net/x/#y", "http://b.net/", None, "nothing",
             "http://b.example.org/en/2?q", "http://c.com/de/2"]
