@@ -1,35 +1,38 @@
-"""Main text of web pages, found by aligning the pages of each host.
+"""Main text of web pages, found by comparing the pages of each host.
 
-Pages of one host share a template. Their element trees are merged into one by simple tree
-matching, so that each node of the merged tree is a slot which pages fill. Slots with the same text
-on most pages belong to the template. Among varying slots, those that hold mostly links, or that
-their element or name marks as navigation, adverts, notices, forms or comments, are no content.
+Pages of one host share a template. An element's slot is its tag and name below those of its
+ancestors. Text that most pages of the host have in the same slot belongs to the template. Of the
+other elements, those that hold mostly links, or that their tag or name marks as navigation, adverts,
+notices, forms or comments, are no content.
 
-Pages are dealt out in order of host, and a host with many pages is spread over many tasks; each
-task aligns the pages that it has.
+Slots are counted over all pages of a host, wherever these are; pages with equal content count once.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ohlcforge.llm.redirects import url_host
+from ohlcforge.llm.staging import stage
 from ohlcforge.sources.tables import table
 
-#: Pages that are aligned and held at once.
-ALIGNED = 1000
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong "
               "sub sup time tt u var wbr br img".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER = set("head script style noscript template nav header footer aside form button select textarea iframe svg "
              "object dialog menu".split())
 _MAIN = {"article", "main"}
+_WHOLE = {"page", "html", "body"}
 _MARKED = re.compile(
     r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|newsletter|"
     r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|widget|related|share|social|footer|comments?|replies|disqus)"
@@ -42,12 +45,12 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 
 
 class _Node:
-    """An element: text and elements in order. ``slot`` is its place in the merged tree."""
+    """An element: text and elements in order."""
 
-    __slots__ = ("links", "name", "parts", "slot", "tag", "text")
+    __slots__ = ("links", "name", "parts", "tag", "text")
 
     def __init__(self, tag: str, name: str = ""):
-        self.tag, self.name, self.parts, self.slot = tag, name, [], None
+        self.tag, self.name, self.parts = tag, name, []
         self.text, self.links = "", 0
 
 
@@ -88,14 +91,18 @@ class _Tree(HTMLParser):
             self.open[-1].links += len(data)
 
 
-class _Slot:
-    """A node of the merged tree."""
+class _Element(NamedTuple):
+    """A content element: its slot, its text's hash, and which blocks of the page it holds."""
 
-    __slots__ = ("chars", "first", "links", "name", "pages", "same", "slots", "tag")
+    slot: int
+    text: int
+    start: int
+    end: int
 
-    def __init__(self, node: _Node):
-        self.tag, self.name, self.slots, self.first = node.tag, node.name, [], node.text
-        self.pages = self.same = self.chars = self.links = 0
+
+def _hash(*parts: object) -> int:
+    data = "\0".join(map(str, parts)).encode("utf-8", "surrogatepass")
+    return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
 
 
 def _measure(node: _Node) -> None:
@@ -106,152 +113,131 @@ def _measure(node: _Node) -> None:
     node.text = "".join(p if isinstance(p, str) else p.text for p in node.parts)
 
 
-def _runs(node: _Node) -> list[list[_Node]]:
-    """Child elements; neighbours of the same kind are one run."""
-    runs: list[list[_Node]] = []
-    for part in node.parts:
-        if isinstance(part, _Node):
-            if runs and (runs[-1][0].tag, runs[-1][0].name) == (part.tag, part.name):
-                runs[-1].append(part)
-            else:
-                runs.append([part])
-    return runs
-
-
-def _likeness(slot: _Slot, node: _Node) -> int:
-    """Size of the largest matching of two trees that keeps order and ancestors."""
-    if (slot.tag, slot.name) != (node.tag, node.name):
-        return 0
-    row = [0] * (len(slot.slots) + 1)
-    for run in _runs(node):
-        last, row = row, [0]
-        for j, child in enumerate(slot.slots):
-            row.append(max(row[j], last[j + 1], last[j] + _likeness(child, run[0])))
-    return 1 + row[-1]
-
-
-def _align(slot: _Slot, nodes: list[_Node]) -> None:
-    """Give these nodes of one page their slot, and their children slots below it."""
-    text = "".join(n.text for n in nodes)
-    slot.pages += 1
-    slot.same += text == slot.first
-    slot.chars += len(text)
-    slot.links += sum(n.links for n in nodes)
-    for node in nodes:
-        node.slot = slot
-        runs = _runs(node)
-        if [(s.tag, s.name) for s in slot.slots] == [(r[0].tag, r[0].name) for r in runs]:
-            pairs = list(enumerate(range(len(runs))))
-        else:
-            pairs = _matching(slot, runs)
-        taken, at, merged = dict(pairs), 0, []
-        for i, run in enumerate(runs):
-            if i in taken:
-                merged += slot.slots[at : taken[i] + 1]
-                at = taken[i] + 1
-            else:
-                merged.append(_Slot(run[0]))
-                merged[-1].first = "".join(n.text for n in run)
-            _align(merged[-1], run)
-        slot.slots = merged + slot.slots[at:]
-
-
-def _matching(slot: _Slot, runs: list[list[_Node]]) -> list[tuple[int, int]]:
-    """(run, child slot) pairs of the best matching in order."""
-    like = [[_likeness(child, run[0]) for child in slot.slots] for run in runs]
-    best = [[0] * (len(slot.slots) + 1) for _ in range(len(runs) + 1)]
-    for i, row in enumerate(like):
-        for j, n in enumerate(row):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + n)
-    i, j, pairs = len(runs), len(slot.slots), []
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((i, j))
-    return pairs[::-1]
-
-
-def _is_content(slot: _Slot, in_main: bool) -> bool:
-    if slot.tag in _NEVER or _MARKED.search(slot.name):
-        return False
-    constant = slot.pages >= 5 and slot.same >= 0.8 * slot.pages
-    return in_main or slot.tag in ("page", "html", "body") or not (constant or 2 * slot.links > slot.chars)
-
-
-def _blocks(node: _Node, in_main: bool, blocks: list[str]) -> None:
-    """Add the text blocks of a node's content."""
-    in_main = in_main or node.tag in _MAIN
-    if not _is_content(node.slot, in_main):
-        return
-    text: list[str] = []
-    for part in [*node.parts, None]:
-        if isinstance(part, str):
-            text.append(part)
-            continue
-        if block := _SPACE.sub(" ", "".join(text)).strip(" "):
-            blocks.append(block)
-        text = []
-        if part is not None:
-            _blocks(part, in_main, blocks)
+def _is_marked(node: _Node) -> bool:
+    """Whether tag or name say that an element is no content."""
+    return node.tag in _NEVER or bool(_MARKED.search(node.name))
 
 
 def _mains(node: _Node) -> list[_Node]:
     """The outermost main elements of a page that are not inside other kinds of content."""
-    if node.tag in _NEVER or _MARKED.search(node.name):
+    if _is_marked(node):
         return []
     if node.tag in _MAIN:
         return [node]
     return [m for part in node.parts if isinstance(part, _Node) for m in _mains(part)]
 
 
+def _linked(node: _Node) -> set[int]:
+    """Places of the child elements that hold mostly links. Neighbours of the same kind count as one."""
+    runs: list[list[int]] = []
+    kind = None
+    for i, part in enumerate(node.parts):
+        if isinstance(part, _Node):
+            if (part.tag, part.name) != kind:
+                runs.append([])
+                kind = part.tag, part.name
+            runs[-1].append(i)
+    parts = node.parts
+    return {i for run in runs if 2 * sum(parts[i].links for i in run) > sum(len(parts[i].text) for i in run) for i in run}
+
+
+def _content(html: str) -> tuple[list[str], list[_Element]]:
+    """The text blocks of a page's content, and the elements that hold them. Pages that mark their
+    main part have their content there."""
+    blocks: list[str] = []
+    elements: list[_Element] = []
+
+    def add(node: _Node, above: int, in_main: bool) -> None:
+        if _is_marked(node):
+            return
+        slot, start, text = _hash(above, node.tag, node.name), len(blocks), []
+        in_main = in_main or node.tag in _MAIN
+        linked = set() if in_main else _linked(node)
+        for i, part in enumerate([*node.parts, None]):
+            if isinstance(part, str):
+                text.append(part)
+                continue
+            if block := _SPACE.sub(" ", "".join(text)).strip(" "):
+                blocks.append(block)
+            text = []
+            if part is not None and (i not in linked or part.tag in _WHOLE):
+                add(part, slot, in_main)
+        if len(blocks) > start and not in_main and node.tag not in _WHOLE:
+            elements.append(_Element(slot, _hash(*blocks[start:]), start, len(blocks)))
+
+    tree = _Tree(html).root
+    _measure(tree)
+    for node in _mains(tree) or [tree]:
+        add(node, 0, False)
+    return blocks, elements
+
+
+def _is_template(same: int | Column, pages: int | Column) -> bool | Column:
+    """Whether a text on ``same`` of the ``pages`` that have its slot belongs to the template."""
+    return (pages >= 5) & (same >= 0.8 * pages)
+
+
 def main_texts(pages: list[str]) -> list[str]:
-    """The main text of each of these pages of one host. Pages that mark their main part have their
-    text there; for others, all content slots count."""
-    trees = [_Tree(html).root for html in pages]
-    merged = _Slot(_Node("page"))
-    for tree in trees:
-        _measure(tree)
-        _align(merged, [tree])
+    """The main text of each of these pages of one host."""
+    found = [_content(html) for html in pages]
+    distinct = {tuple(blocks): elements for blocks, elements in found}.values()
+    slots = Counter(slot for elements in distinct for slot in {e.slot for e in elements})
+    texts = Counter(key for elements in distinct for key in {(e.slot, e.text) for e in elements})
     out = []
-    for tree in trees:
-        blocks: list[str] = []
-        for node in _mains(tree) or [tree]:
-            _blocks(node, False, blocks)
-        out.append("\n".join(blocks))
+    for blocks, elements in found:
+        dropped = {i for e in elements if _is_template(texts[e[:2]], slots[e.slot]) for i in range(e.start, e.end)}
+        out.append("\n".join(b for i, b in enumerate(blocks) if i not in dropped))
     return out
 
 
-def extract_main_text(pages: DataFrame, into: str = "text") -> DataFrame:
+def extract_main_text(pages: DataFrame, into: str = "text", keep_html: bool = True) -> DataFrame:
     """``pages`` (with columns url and html) with each page's main text in a new column.
 
     Character references are decoded, white space within a block is one space, and blocks are
-    joined by line ends. Null and empty html give an empty text; pages without a host are aligned
-    with each other. Repeated rows stay; a column named like ``into`` is replaced.
+    joined by line ends. Null and empty html give an empty text; pages without a host are compared
+    with each other. Repeated rows stay; a column named like ``into`` is replaced. Without
+    ``keep_html`` the result has no column html.
     """
     pages = pages.drop(into)
-    names = [*pages.columns, "_host"]
     place = pages.columns.index("html")
+    kept = pages if keep_html else pages.drop("html")
+    names = [*kept.columns, "_host", "_row", "_page", "_blocks", "_elements"]
+    element = pa.struct([("slot", pa.int64()), ("text", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 36
         for batch in batches:
-            hosts, at = batch.column(len(names) - 1).to_pylist(), 0
-            while at < len(hosts):
-                n = next((k for k in range(1, min(ALIGNED, len(hosts) - at)) if hosts[at + k] != hosts[at]), None)
-                part = batch.slice(at, n or min(ALIGNED, len(hosts) - at))
-                texts = main_texts([html or "" for html in part.column(place).to_pylist()])
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.string())], [*names[:-1], into])
-                at += len(part)
-
-    dealt = pages.withColumn("_host", url_host(F.col("url"))).repartitionByRange("_host", F.xxhash64("url", "html"))
-    schema = pages.withColumn(into, F.lit("")).schema
-    return dealt.sortWithinPartitions("_host").mapInArrow(extract, schema)
+            found = [_content(html or "") for html in batch.column(place).to_pylist()]
+            columns = [c for i, c in enumerate(batch.columns) if keep_html or i != place]
+            columns += [pa.array(range(row, row + len(batch)), pa.int64())]
+            columns += [pa.array([_hash(*blocks) for blocks, _ in found], pa.int64())]
+            columns += [pa.array([blocks for blocks, _ in found], pa.list_(pa.string()))]
+            columns += [pa.array([[e._asdict() for e in elements] for _, elements in found], pa.list_(element))]
+            row += len(batch)
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    nothing = "array<struct<slot:bigint,text:bigint,start:int,end:int>>"
+    schema = kept.withColumns({
+        "_host": F.lit(""), "_row": F.lit(0).cast("long"), "_page": F.lit(0).cast("long"),
+        "_blocks": F.array().cast("array<string>"), "_elements": F.array().cast(nothing),
+    }).schema
+    parsed = stage(pages.withColumn("_host", url_host(F.col("url"))).mapInArrow(parse, schema), "page-blocks")
+
+    elements = parsed.select("_host", "_row", "_page", F.inline("_elements"))
+    slot, text = ["_host", "slot"], ["_host", "slot", "text"]
+    same = elements.select(*text, "_page").distinct().groupBy(*text).agg(F.count("*").alias("same"))
+    slots = elements.select(*slot, "_page").distinct().groupBy(*slot).agg(F.count("*").alias("pages"))
+    template = same.where("same > 3").join(slots, slot).where(_is_template(F.col("same"), F.col("pages"))).select(*text)
+    dropped = elements.join(template, text).groupBy("_row").agg(F.collect_list(F.struct("start", "end")).alias("_dropped"))
+
+    def stays(_: Column, i: Column) -> Column:
+        return ~F.exists("_dropped", lambda e: (e["start"] <= i) & (i < e["end"]))
+
+    blocks = F.when(F.col("_dropped").isNull(), F.col("_blocks")).otherwise(F.filter("_blocks", stays))
+    return parsed.join(dropped, "_row", "left").select(*kept.columns, F.array_join(blocks, "\n").alias(into))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, and its length in characters."""
-    pages = extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+    pages = extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html"), keep_html=False)
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -229,3 +229,12 @@ def test_page_texts_cover_odd_rows(spark):
                                   "page_id int, url string, html string")
     found = wrapper_text.extract_main_text(pages).collect()
     assert sorted((r.page_id, r.text) for r in found) == [(1, ""), (1, ""), (2, "x y"), (2, "x y")]
+
+
+def test_templates_come_from_all_distinct_pages_of_a_host(spark):
+    page = "<body><div>Site name</div><div><p>Story {}</div></body>"
+    rows = [(i, f"http://a/{i}", page.format(max(i, 30))) for i in range(36)]
+    frame = spark.createDataFrame(rows, "page_id int, url string, html string")
+    for parts in (1, 12):
+        found = wrapper_text.extract_main_text(frame.repartition(parts)).collect()
+        assert {r.page_id: r.text for r in found} == {i: f"Story {max(i, 30)}" for i in range(36)}
