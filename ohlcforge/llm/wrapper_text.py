@@ -162,7 +162,7 @@ def _content(html: str) -> tuple[list[str], list[_Element]]:
             text = []
             if part is not None and (i not in linked or part.tag in _WHOLE):
                 add(part, slot, in_main)
-        if len(blocks) > start and not in_main and node.tag not in _WHOLE:
+        if len(blocks) > start and node.tag not in _WHOLE:
             elements.append(_Element(slot, _hash(*blocks[start:]), start, len(blocks)))
 
     tree = _Tree(html).root

@@ -238,3 +238,8 @@ def test_templates_come_from_all_distinct_pages_of_a_host(spark):
     for parts in (1, 12):
         found = wrapper_text.extract_main_text(frame.repartition(parts)).collect()
         assert {r.page_id: r.text for r in found} == {i: f"Story {max(i, 30)}" for i in range(36)}
+
+
+def test_boxes_repeated_inside_the_main_part():
+    page = "<article><p>Story {0}</p><div>Get our letter</div><p>End {0}</p></article>"
+    assert wrapper_text.main_texts([page.format(i) for i in range(6)]) == [f"Story {i}\nEnd {i}" for i in range(6)]
