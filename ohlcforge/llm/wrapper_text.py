@@ -45,13 +45,13 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 
 
 class _Node:
-    """An element: text and elements in order."""
+    """An element: text and elements in order. ``main`` counts the characters in main elements."""
 
-    __slots__ = ("links", "name", "parts", "tag", "text")
+    __slots__ = ("links", "main", "name", "parts", "tag", "text")
 
     def __init__(self, tag: str, name: str = ""):
         self.tag, self.name, self.parts = tag, name, []
-        self.text, self.links = "", 0
+        self.text, self.links, self.main = "", 0, 0
 
 
 class _Tree(HTMLParser):
@@ -110,21 +110,29 @@ def _measure(node: _Node) -> None:
         if isinstance(part, _Node):
             _measure(part)
             node.links += part.links
+            node.main += part.main
     node.text = "".join(p if isinstance(p, str) else p.text for p in node.parts)
+    if node.tag in _NEVER:
+        node.main = 0
+    elif node.tag in _MAIN:
+        node.main = len(node.text)
 
 
-def _is_marked(node: _Node) -> bool:
-    """Whether tag or name say that an element is no content."""
-    return node.tag in _NEVER or bool(_MARKED.search(node.name))
+def _is_marked(node: _Node, main: int) -> bool:
+    """Whether tag or name say that an element is no content. Names of page-wide elements and of
+    those around most of the page's ``main`` characters tell about the layout instead."""
+    if node.tag in _NEVER:
+        return True
+    return node.tag not in _WHOLE and 2 * node.main <= main and bool(_MARKED.search(node.name))
 
 
-def _mains(node: _Node) -> list[_Node]:
+def _mains(node: _Node, main: int) -> list[_Node]:
     """The outermost main elements of a page that are not inside other kinds of content."""
-    if _is_marked(node):
+    if _is_marked(node, main):
         return []
     if node.tag in _MAIN:
         return [node]
-    return [m for part in node.parts if isinstance(part, _Node) for m in _mains(part)]
+    return [m for part in node.parts if isinstance(part, _Node) for m in _mains(part, main)]
 
 
 def _linked(node: _Node) -> set[int]:
@@ -148,7 +156,7 @@ def _content(html: str) -> tuple[list[str], list[_Element]]:
     elements: list[_Element] = []
 
     def add(node: _Node, above: int, in_main: bool) -> None:
-        if _is_marked(node):
+        if _is_marked(node, tree.main):
             return
         slot, start, text = _hash(above, node.tag, node.name), len(blocks), []
         in_main = in_main or node.tag in _MAIN
@@ -167,7 +175,7 @@ def _content(html: str) -> tuple[list[str], list[_Element]]:
 
     tree = _Tree(html).root
     _measure(tree)
-    for node in _mains(tree) or [tree]:
+    for node in _mains(tree, tree.main) or [tree]:
         add(node, 0, False)
     return blocks, elements
 

@@ -231,6 +231,12 @@ def test_page_texts_cover_odd_rows(spark):
     assert sorted((r.page_id, r.text) for r in found) == [(1, ""), (1, ""), (2, "x y"), (2, "x y")]
 
 
+def test_layout_names_around_the_main_part():
+    page = "<body class='single-post has-sidebar'><div class='with-menu'><article>Story<div class='share'>Send</div>"
+    page += "</article></div><div class='related'><article>More</article></div></body>"
+    assert wrapper_text.main_texts([page, "<body class='no-sidebar'><p>Plain</body>"]) == ["Story", "Plain"]
+
+
 def test_templates_come_from_all_distinct_pages_of_a_host(spark):
     page = "<body><div>Site name</div><div><p>Story {}</div></body>"
     rows = [(i, f"http://a/{i}", page.format(max(i, 30))) for i in range(36)]
