@@ -55,14 +55,46 @@ def spelling(url: Column) -> Column:
     return F.when(host != "", F.concat(host, F.regexp_replace(url_path(url), r"/+\z", ""), query))
 
 
+def resolve(target: Column, base: Column) -> Column:
+    """The absolute address that ``target`` means on a page at ``base``. Stays without ``://`` if
+    neither has a host."""
+    site = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1)
+    path = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    folder = F.regexp_extract(url_path(base), r"(?s)^.*/", 0)
+    path = F.when(path.startswith("/"), path).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), path))
+
+    def step(done: Column, part: Column) -> Column:
+        up = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    parts = F.split(path, "/")
+    parts = F.when(F.element_at(parts, -1).isin(".", ".."), F.concat(parts, F.array(F.lit("")))).otherwise(parts)
+    path = F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")
+    return (
+        F.when(target.rlike(r"(?i)^[a-z][a-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("#"), F.concat(F.regexp_extract(base, r"(?s)^[^#]*", 0), target))
+        .when(target.startswith("?"), F.concat(site, url_path(base), target))
+        .otherwise(F.concat(site, path, F.regexp_extract(target, r"(?s)[?#].*", 0)))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(url, target) of each canonical link and immediate redirect that a page's html declares.
-    Only absolute targets count."""
+    Relative targets start from the page's base element if it has one, else from its url."""
+
+    def address(tag: Column, name: str) -> Column:
+        found = F.regexp_extract(tag, rf"(?i)(?<![\w-])(?:{name})\s*=\s*[\"']?\s*([^\"'\s>]+)", 1)
+        return F.replace(found, F.lit("&amp;"), F.lit("&"))
+
     tags = F.regexp_extract_all("html", F.lit(r"(?i)(<(?:link|meta)\b[^>]*>)"), 1)
     tags = F.filter(tags, lambda tag: tag.rlike(r"(?i)\brel\s*=\s*[\"']?canonical\b|\bhttp-equiv\s*=\s*[\"']?refresh\b"))
-    found = pages.select("url", F.explode(tags).alias("tag"))
-    target = F.regexp_extract("tag", r"(?i)(?:\bhref\s*=\s*[\"']?|\burl\s*=\s*[\"']?)([a-z]+://[^\"'\s>]+)", 1)
-    return found.select("url", F.replace(target, F.lit("&amp;"), F.lit("&")).alias("target")).where("target != ''")
+    found = pages.select("url", "html", F.explode(tags).alias("tag"))
+    found = found.withColumn("target", address(F.col("tag"), "href|url")).where("target != ''")
+    base = address(F.regexp_extract("html", r"(?i)<base\b[^>]*>", 0), "href")
+    base = F.when(base == "", F.col("url")).otherwise(resolve(base, F.col("url")))
+    links = found.select("url", resolve(F.col("target"), base).alias("target"))
+    return links.where(F.col("target").contains("://"))
 
 
 def judge_urls(

@@ -196,6 +196,25 @@ def test_url_verdicts(spark):
     }
 
 
+def test_relative_links(spark):
+    canonical, refresh = "<link rel=canonical href='{}'>", '<meta http-equiv="refresh" content="0;url={}">'
+    cases = [
+        (canonical, "/de/1?a=1&amp;b=2", "http://a.com/de/1?a=1&b=2"), (refresh, "/new", "http://a.com/new"),
+        (canonical, "//b.com/x", "http://b.com/x"), (canonical, "y", "http://a.com/p/y"), (refresh, "?r", "http://a.com/p/q?r"),
+        (canonical, "../../de/./2/..", "http://a.com/de/"), (canonical, "https://c.com/a", "https://c.com/a"),
+        ("<base href=/en/>" + canonical, "3", "http://a.com/en/3"), (canonical, "mailto:a", None), (canonical, "", None),
+    ]
+    rows = [(f"http://a.com/p/q?{i}#f", html.format(target)) for i, (html, target, _) in enumerate(cases)]
+    rows += [("http://a.com", canonical.format("z")), ("nothing", canonical.format("/z")), (None, canonical.format("/z"))]
+    pages = spark.createDataFrame(rows, "url string, html string")
+    links = redirects.page_links(pages)
+    wanted = {rows[i][0]: target for i, (_, _, target) in enumerate(cases) if target} | {"http://a.com": "http://a.com/z"}
+    assert {r.url: r.target for r in links.collect()} == wanted
+    # /de/ of any .com host is blocked, and so is the page that names an address there as its own.
+    pages = spark.createDataFrame([("http://a.com/p", canonical.format("/de/1"))], "url string, html string")
+    assert redirects.judge_urls(pages, redirects.page_links(pages)).first().verdict == "block"
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(3, "http://a", "same"), (1, "http://b\n", "same"), (2, None, None), (4, "u", "é" * 70_000), (None, "v", "w")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
