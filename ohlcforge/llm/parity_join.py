@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -151,6 +152,31 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFra
     return joined.where(F.col("common") * similarity.denominator >= union * similarity.numerator).select("a", "b")
 
 
+class _Candidates(NamedTuple):
+    """``texts`` (id, text) of all rows and their ``rows`` of sizes and set names; ``classes`` of equal
+    sets, each with its ``first`` document; ``meeting`` (id, part, about) of the firsts that share parts."""
+
+    texts: DataFrame
+    rows: DataFrame
+    classes: DataFrame
+    meeting: DataFrame
+
+
+def _candidates(docs: DataFrame, words: int, similarity: Fraction, id_column: str, text_column: str) -> _Candidates:
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    rows = stage(_describe(texts, words, similarity), "shingle-sketches")
+    full = rows.where("n_shingles > 0 and id is not null")
+    classes = stage(full.groupBy("set_a", "set_b").agg(F.min("id").alias("first")), "equal-sets")
+
+    firsts = full.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
+    about = firsts.select("id", F.struct("n_shingles", "sketch").alias("about")).dropDuplicates(["id"])
+    # Both uses of the parts read one shuffle: they need the same columns in the same partitions.
+    parts = firsts.select("id", F.explode("parts").alias("part")).repartition("part")
+    shared = parts.groupBy("part").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    meeting = parts.join(shared.select("part"), "part").distinct().join(about, "id")
+    return _Candidates(texts, rows, classes, meeting)
+
+
 def near_equal_groups(
     docs: DataFrame,
     words: int = 5,
@@ -165,18 +191,7 @@ def near_equal_groups(
     Words ignore the case of A-Z. Null texts and texts without words link with nothing. Repeated
     rows get equal results; a row without an id has no group. Ids are integers.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    rows = stage(_describe(texts, words, similarity), "shingle-sketches")
-    full = rows.where("n_shingles > 0 and id is not null")
-    classes = stage(full.groupBy("set_a", "set_b").agg(F.min("id").alias("first")), "equal-sets")
-
-    firsts = full.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-    about = firsts.select("id", F.struct("n_shingles", "sketch").alias("about")).dropDuplicates(["id"])
-    # Both uses of the parts read one shuffle: they need the same columns in the same partitions.
-    parts = firsts.select("id", F.explode("parts").alias("part")).repartition("part")
-    shared = parts.groupBy("part").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    meeting = parts.join(shared.select("part"), "part").distinct().join(about, "id")
-
+    texts, rows, classes, meeting = _candidates(docs, words, similarity, id_column, text_column)
     tested = roots = None
     pivots_each = 1
     while True:
@@ -213,6 +228,38 @@ def near_equal_groups(
     return named.select("id", "n_shingles", F.coalesce("root", "first", "id").alias("component_id"))
 
 
+def near_equal_links(
+    docs: DataFrame,
+    words: int = 5,
+    similarity: Fraction = Fraction(4, 5),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> tuple[DataFrame, DataFrame]:
+    """All links between documents, which ``near_equal_groups`` follows only as far as groups need.
+
+    The first table has (a, b) with a < b for each two similar sets of shingles, named by the
+    smallest id that has the set. The second has (id, n_links) for each id: how many other ids it
+    links with, those of equal sets included. Rows without an id are left out. The links of a group
+    can grow with the square of its number of different sets.
+    """
+    texts, rows, classes, meeting = _candidates(docs, words, similarity, id_column, text_column)
+    other = meeting.select("part", F.col("id").alias("b"), F.col("about").alias("other"))
+    pairs = meeting.join(other, "part").where(F.col("id") < F.col("b"))
+    pairs = pairs.where(_can_be_similar(F.col("about"), F.col("other"), similarity))
+    pairs = stage(pairs.select(F.col("id").alias("a"), "b").distinct(), "sketch-pairs")
+    links = stage(_similar(pairs, _sets(_rows_of(texts, pairs), words), similarity).distinct(), "similar-pairs")
+
+    ids = rows.where("id is not null").select("id", "n_shingles", "set_a", "set_b").distinct()
+    members = ids.where("n_shingles > 0").join(classes, ["set_a", "set_b"]).select("id", "first")
+    sizes = members.groupBy("first").agg(F.count("*").alias("n"))
+    ends = links.union(links.select("b", "a")).toDF("first", "other")
+    linked = ends.join(sizes.toDF("other", "m"), "other").groupBy("first").agg(F.sum("m").alias("m"))
+    sizes = sizes.join(linked, "first", "left").select("first", (F.col("n") - 1 + F.coalesce("m", F.lit(0))).alias("n_links"))
+    counted = members.join(sizes, "first").groupBy("id").agg(F.max("n_links").alias("n_links"))
+    counts = ids.select("id").distinct().join(counted, "id", "left")
+    return links, counts.select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 def keep_one_of_each(docs: DataFrame, words: int = 5, similarity: Fraction = Fraction(4, 5)) -> DataFrame:
     """``docs`` without near-equal copies: of each group, the smallest doc_id stays. Rows without an
     id stay, and so do repeated rows of a document that stays."""

@@ -131,6 +131,21 @@ def test_near_copies(spark, empty):
     assert parity_join.near_equal_groups(empty).isEmpty()
 
 
+def test_near_copy_links(spark, empty):
+    """Every similar pair has its link, also inside a group that fewer links hold together."""
+    texts = [[f"w{i}" for i in range(100)] for _ in range(6)]
+    for k in range(1, 5):
+        texts[k][20 * k] = "new"
+    texts += [["a"], ["b"], []]
+    sets = [{tuple(t[i : i + 3]) for i in range(max(1, len(t) - 2))} if t else set() for t in texts]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    like = {(i, j) for i, x in enumerate(sets) for j, y in enumerate(sets) if i < j and 10 * len(x & y) >= 8 * len(x | y) > 0}
+    links, counts = parity_join.near_equal_links(frame, 3, Fraction(8, 10))
+    assert sorted(map(tuple, links.collect())) == sorted((i, j) for i, j in like if j != 5 and i != 5)
+    assert dict(map(tuple, counts.collect())) == {i: sum(i in pair for pair in like) for i in range(len(texts))}
+    assert all(t.isEmpty() for t in parity_join.near_equal_links(empty))
+
+
 @pytest.mark.parametrize("block_bytes", [1, 1_000_000])
 def test_passages(spark, empty, block_bytes):
     frame = spark.createDataFrame(
