@@ -15,6 +15,7 @@ import io
 import json
 import struct
 import zipfile
+import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -110,16 +111,48 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
 
 class Member(NamedTuple):
-    """A stored file inside a ZIP file: where its bytes begin, and how many there are."""
+    """A file inside a ZIP file: where its bytes begin, how many there are, and how they are packed."""
 
     name: str
     start: int
     size: int
+    method: int = zipfile.ZIP_STORED
+
+
+def _read_member(file: pa.NativeFile, member: Member) -> bytes:
+    file.seek(member.start)
+    data = file.read(member.size)
+    if member.method == zipfile.ZIP_DEFLATED:
+        return zlib.decompress(data, -zlib.MAX_WBITS)
+    if member.method != zipfile.ZIP_STORED:
+        raise ValueError(f"{member.name} is compressed by method {member.method}, which is not supported")
+    return data
+
+
+def _index_lines(file: pa.NativeFile, members: list[Member]) -> Iterator[str]:
+    """The lines of all indexes, packed by gzip or not. A summary of a packed index is none."""
+    for member in members:
+        if member.name.startswith("indexes/") and member.name.endswith((".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")):
+            data = _read_member(file, member)
+            yield from (gzip.decompress(data) if member.name.endswith(".gz") else data).decode().split("\n")
+
+
+def _record_range(entry: dict, records: dict[str, Member]) -> tuple[int, int]:
+    """Start and length of an index entry's record. Only an archive with one member of records may
+    leave out its name."""
+    name = entry.get("filename")
+    if name is None and len(records) == 1:
+        (name,) = records
+    member = records.get(name) or records.get(f"archive/{name}")
+    if member is None:
+        raise ValueError(f"the index names {name}, which the archive does not hold")
+    if member.method != zipfile.ZIP_STORED:
+        raise ValueError(f"{member.name} is compressed; only stored members can be read by range")
+    return member.start + int(entry["offset"]), int(entry["length"])
 
 
 def stored_members(file: pa.NativeFile) -> list[Member]:
-    """The members of a ZIP file from its central directory, ZIP64 or not. Compressed members have
-    no ranges to read and raise an error."""
+    """The members of a ZIP file from its central directory, ZIP64 or not."""
     total = file.size()
     tail_at = max(0, total - 65_557)
     file.seek(tail_at)
@@ -137,8 +170,6 @@ def stored_members(file: pa.NativeFile) -> list[Member]:
         method, packed, full, n_name, n_extra, n_note, local = struct.unpack_from("<10xH8xIIHHH8xI", directory, at)
         name = directory[at + 46 : at + 46 + n_name].decode()
         extra = directory[at + 46 + n_name : at + 46 + n_name + n_extra]
-        if method != 0:
-            raise ValueError(f"{name} is compressed; only stored members can be read by range")
         # Values that don't fit are all ones, and follow in the ZIP64 field in this order.
         while extra:
             kind, length = struct.unpack_from("<HH", extra)
@@ -147,7 +178,7 @@ def stored_members(file: pa.NativeFile) -> list[Member]:
                 full, packed, local = (next(wide) if v == 0xFFFFFFFF else v for v in (full, packed, local))
             extra = extra[4 + length :]
         file.seek(local + 26)
-        found.append(Member(name, local + 30 + sum(struct.unpack("<HH", file.read(4))), packed))
+        found.append(Member(name, local + 30 + sum(struct.unpack("<HH", file.read(4))), packed, method))
         at += 46 + n_name + n_extra + n_note
     return found
 
@@ -160,13 +191,14 @@ def archive_index(archives: DataFrame) -> DataFrame:
             for path in batch.column(0).to_pylist():
                 files, name = fs.FileSystem.from_uri(path)
                 with files.open_input_file(name) as file:
-                    members = {m.name: m for m in stored_members(file)}
-                    file.seek(members[INDEX].start)
-                    lines = file.read(members[INDEX].size).decode().split("\n")
-                ranges = [json.loads(line[line.index("{") :]) for line in lines if line]
-                starts = [members[DATA].start + int(r["offset"]) for r in ranges]
-                columns = {"path": [path] * len(ranges), "start": starts, "length": [int(r["length"]) for r in ranges]}
-                yield pa.RecordBatch.from_pydict(columns)
+                    members = stored_members(file)
+                    lines = [line for line in _index_lines(file, members) if "{" in line and line[0] != "!"]
+                records = {m.name: m for m in members if m.name.startswith("archive/") and not m.name.endswith("/")}
+                ranges = [_record_range(json.loads(line[line.index("{") :]), records) for line in lines]
+                columns = [[path] * len(ranges), [r[0] for r in ranges], [r[1] for r in ranges]]
+                kinds = pa.string(), pa.int64(), pa.int64()
+                columns = [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["path", "start", "length"])
 
     return archives.select("path").mapInArrow(read, "path string, start long, length long")
 

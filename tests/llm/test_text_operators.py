@@ -241,6 +241,20 @@ def test_archives_round_trip(spark, tmp_path):
     }
 
 
+def test_archives_with_several_members(spark, tmp_path):
+    records = {name: archives._record(name, "http://a", name.encode(), None, "2024-01-01T00:00:00Z") for name in "ab"}
+    path = tmp_path / "a.wacz"
+    with zipfile.ZipFile(path, "w") as archive:
+        archive.writestr("pages/pages.jsonl", "{}" * 100, zipfile.ZIP_DEFLATED)
+        lines = []
+        for name, record in records.items():
+            archive.writestr(f"archive/{name}.warc.gz", record)
+            lines.append(f'a)/ 2024 {{"offset": "0", "length": "{len(record)}", "filename": "{name}.warc.gz"}}')
+        archive.writestr("indexes/all.cdx", "\n".join(lines), zipfile.ZIP_DEFLATED)
+    index = archives.archive_index(spark.createDataFrame([(f"file://{path}",)], "path string"))
+    assert {r.page: r.payload.decode() for r in archives.read_records(index).collect()} == {"a": "a", "b": "b"}
+
+
 def test_zip64_directory(tmp_path):
     path = tmp_path / "a.zip"
     with zipfile.ZipFile(path, "w") as archive, archive.open("m", "w", force_zip64=True) as member:
