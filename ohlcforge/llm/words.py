@@ -7,10 +7,12 @@ carriage return; ``ALPHANUMERIC`` words are runs of ASCII letters, digits and no
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BYTES = np.arange(256)
 SPACED = ~((_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13)))
@@ -62,6 +64,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def slices(batch: pa.RecordBatch, column: int | str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in parts whose texts in ``column`` have at most ``size`` bytes together, so that work
+    arrays stay small. A longer text is a part of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(batch):
+        before = ends[at - 1] if at else 0
+        stop = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield batch.slice(at, stop - at)
+        at = stop
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
