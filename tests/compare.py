@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Row
 
-TABLES = ("trades", "trade_files", "markets", "bar_requests", "stored_bars")
+TABLES = ("trades", "trade_files", "markets", "bar_requests", "stored_bars", "recorder_beats")
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
