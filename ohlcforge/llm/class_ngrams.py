@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ohlcforge.llm.staging import stage
-from ohlcforge.llm.words import find_words
+from ohlcforge.llm.words import find_words, sliced
 from ohlcforge.sources.tables import table
 
 #: Stands for the end of a text.
@@ -48,6 +48,10 @@ class ClassModel(NamedTuple):
     others: DataFrame
 
 
+#: Bytes of text whose words a task counts at once.
+_COUNTED = 1 << 22
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Words and ends of all texts in order, and where each text begins."""
     words = find_words(texts)
@@ -64,7 +68,7 @@ def _places(tokens: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, 0, _COUNTED):
             words, n = np.unique(_tokens(batch.column(0))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
@@ -77,7 +81,7 @@ def _count_pairs(texts: DataFrame, number: Callable[[np.ndarray], tuple], rows:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(rows * columns, np.int64)
-        for batch in batches:
+        for batch in sliced(batches, 0, _COUNTED):
             before, after = number(_tokens(batch.column(0))[0])
             # A text's first word follows the end of the text before it.
             pair = after * columns + np.roll(before, 1) if len(after) else after
@@ -100,7 +104,7 @@ def _class_pairs(texts: DataFrame, words: np.ndarray, classes: np.ndarray) -> Da
     of ``words`` in class c; other words stand for themselves."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, 0, _COUNTED):
             tokens = _tokens(batch.column(0))[0]
             place = _places(tokens, words)
             kinds, after = np.unique(
@@ -254,7 +258,7 @@ def score(docs: DataFrame, model: ClassModel, text_column: str = "text", id_colu
 
     def score_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m, row = shared.value, TaskContext.get().partitionId() << 36
-        for batch in batches:
+        for batch in sliced(batches, 1):
             tokens, first = _tokens(batch.column(1))
             place = _places(tokens, m.words)
             other = place == len(m.words)

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ohlcforge.llm.staging import components, stage
-from ohlcforge.llm.words import find_words, mix, ranges, window_hashes
+from ohlcforge.llm.words import find_words, mix, ranges, sliced, window_hashes
 from ohlcforge.sources.tables import table
 
 
@@ -93,7 +93,7 @@ def _describe(docs: DataFrame, size: int, similarity: Fraction) -> DataFrame:
     """Per row of (id, text): set size, a 128-bit name of the set, and the sketch parts."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, 1):
             hashes, first = shingle_sets(batch.column(1), size)
             n = np.diff(first)
             edges = _bands(int(n.max(initial=1) / similarity) + 1)
@@ -127,7 +127,7 @@ def _can_be_similar(a: Column, b: Column, similarity: Fraction) -> Column:
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, 1):
             hashes, first = shingle_sets(batch.column(1), size)
             column = pa.ListArray.from_arrays(first.astype(np.int32), hashes.view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), column], ["id", "shingles"])

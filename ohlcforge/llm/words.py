@@ -76,6 +76,12 @@ def slices(batch: pa.RecordBatch, column: int | str, size: int = 1 << 20) -> Ite
         at = stop
 
 
+def sliced(batches: Iterator[pa.RecordBatch], column: int | str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The ``slices`` of all batches."""
+    for batch in batches:
+        yield from slices(batch, column, size)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
