@@ -15,12 +15,14 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from ohlcforge.functions.columns import MS_PER_DAY, MS_PER_HOUR, floor_div_long, utc_day
 from ohlcforge.operators.bars import TICK_COLUMNS, bars
 from ohlcforge.plans.quality import TRADE_COLUMNS
 from ohlcforge.plans.requests import write_partitions
 from ohlcforge.plans.workspace import input_output_path
+from ohlcforge.sources.schema import TRADES_SCHEMA
 from ohlcforge.sources.stores import READABLE_EXTENSION, file_extension
 from ohlcforge.sources.tables import stored_bars, trade_files, trades
 
@@ -292,8 +294,15 @@ def ingest_landed_files(
 
 def current_ticks(spark: SparkSession, table: str) -> DataFrame:
     """Rows of the tick table, each file's rows taken from its latest load only (a file landed
-    again replaces what was loaded from it before)."""
-    d = spark.read.parquet(f"{table}/data")
+    again replaces what was loaded from it before). None if nothing was loaded yet."""
+    fields = [TRADES_SCHEMA[c] for c in TRADE_COLUMNS]
+    schema = StructType([*fields, StructField("load_us", LongType()), StructField("date", DateType())])
+    try:
+        d = spark.read.schema(schema).parquet(f"{table}/data")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
     latest = d.groupBy("file_id").agg(F.max("load_us").alias("load_us"))
     return d.join(latest, ["file_id", "load_us"], "left_semi")
 

@@ -60,3 +60,12 @@ def test_request_quantities_beyond_eight_decimals(spark, sf0001):
     bins = [r.b for r in rows.select(floor_div_by("x", "q").alias("b")).collect()]
     assert bins[0] in (2_999_999_999, 3_000_000_000) and bins[1:] == [6, 0, None]
     assert dict(requests.bar_request_batch(spark, sf0001).dtypes)["request_id"] == "bigint"
+
+
+def test_nothing_to_do_gives_no_rows(spark, sf0001, tmp_path):
+    wrong = spark.read.parquet(f"{sf0001}/bar_requests.parquet").withColumn("unit", F.lit("hours"))
+    folder = _copy(spark, sf0001, tmp_path / "in", bar_requests=wrong)
+    batch = requests.bar_request_batch(spark, folder, str(tmp_path / "out"))
+    assert batch.isEmpty() and batch.schema == requests.bar_request_batch(spark, sf0001).schema
+    later = store.landed_file_ingest(spark, sf0001, str(tmp_path / "ticks"), start="2030-01-01T00:00:00Z")
+    assert later.isEmpty() and later.schema == store.landed_file_ingest(spark, sf0001).schema
