@@ -204,34 +204,52 @@ def _weights(pdf: pd.DataFrame, weight: str | None) -> np.ndarray:
     return pdf[weight].fillna(0.0).to_numpy(dtype=np.float64)
 
 
-def stream_imbalance_bars(
-    batches: Iterator[pd.DataFrame], weight: str | None, threshold: float
-) -> Iterator[pd.DataFrame]:
-    """Add ``bar_no`` and ``closes`` to one market's trades, streamed in tick order, for
-    imbalance bars of ``sign`` times ``weight`` (1 when None; null weights count 0). Only the
-    open bar's total is kept between batches."""
-    order, bar, carried = _TickOrder(), 0, 0.0
+def imbalance_step(pdf: pd.DataFrame, weight: str | None, threshold: float, open_totals: tuple) -> tuple:
+    """``imbalance_scan`` of ``sign`` times ``weight`` (1 when None; null weights count 0), with the open
+    bar's totals as a pair like those of runs bars."""
+    signed = pdf["sign"].to_numpy(dtype=np.float64) * _weights(pdf, weight)
+    numbers, closes, carried = imbalance_scan(signed, threshold, open_totals[0])
+    return numbers, closes, (carried, 0.0)
+
+
+def runs_step(pdf: pd.DataFrame, weight: str | None, threshold: float, open_totals: tuple) -> tuple:
+    """``runs_scan`` of buyer- (sign 1) and seller-initiated (sign -1) counts or weights."""
+    signs, w = pdf["sign"].to_numpy(), _weights(pdf, weight)
+    return runs_scan(np.where(signs == 1, w, 0.0), np.where(signs == -1, w, 0.0), threshold, open_totals)
+
+
+#: What is known of a chunk of trades before its first: the open bar's totals, and the number of that bar.
+ENTRY = ["open_a", "open_b", "first_bar"]
+
+
+def label_chunk(batches: Iterator[pd.DataFrame], step) -> Iterator[pd.DataFrame]:
+    """Add ``bar_no`` and ``closes`` to a chunk of one market's trades, streamed in tick order, whose rows hold
+    its ``ENTRY``. Only the open bar's totals are kept between batches."""
+    order, totals, bar = _TickOrder(), None, 0
     for pdf in batches:
+        if not len(pdf):
+            continue
         order.check(pdf)
-        signed = pdf["sign"].to_numpy(dtype=np.float64) * _weights(pdf, weight)
-        numbers, closes, carried = imbalance_scan(signed, threshold, carried)
-        yield pdf.assign(bar_no=bar + numbers, closes=closes)
+        if totals is None:
+            totals, bar = tuple(pdf[ENTRY[:2]].iloc[0].astype(float)), int(pdf[ENTRY[2]].iloc[0])
+        numbers, closes, totals = step(pdf, totals)
+        yield pdf.drop(columns=[*ENTRY, "chunk"]).assign(bar_no=bar + numbers, closes=closes)
         bar += int(closes.sum())
 
 
-def stream_runs_bars(
-    batches: Iterator[pd.DataFrame], weight: str | None, threshold: float
-) -> Iterator[pd.DataFrame]:
-    """Add ``bar_no`` and ``closes`` to one market's trades, streamed in tick order, for runs bars
-    of buyer- (sign 1) and seller-initiated (sign -1) counts or weights."""
-    order, bar, carried = _TickOrder(), 0, (0.0, 0.0)
+def chunk_end(batches: Iterator[pd.DataFrame], step, key: list[str]) -> Iterator[pd.DataFrame]:
+    """One row per chunk: its ``key``, the totals of the bar left open after it, and how many bars close in it."""
+    order, totals, closed = _TickOrder(), None, 0
     for pdf in batches:
+        if not len(pdf):
+            continue
         order.check(pdf)
-        signs, w = pdf["sign"].to_numpy(), _weights(pdf, weight)
-        buys, sells = np.where(signs == 1, w, 0.0), np.where(signs == -1, w, 0.0)
-        numbers, closes, carried = runs_scan(buys, sells, threshold, carried)
-        yield pdf.assign(bar_no=bar + numbers, closes=closes)
-        bar += int(closes.sum())
+        if totals is None:
+            totals, named = tuple(pdf[ENTRY[:2]].iloc[0].astype(float)), pdf[key].iloc[:1]
+        _, closes, totals = step(pdf, totals)
+        closed += int(closes.sum())
+    if totals is not None:
+        yield named.assign(end_a=float(totals[0]), end_b=float(totals[1]), closed=closed)
 
 
 def stream_adaptive_imbalance_bars(

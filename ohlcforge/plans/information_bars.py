@@ -6,10 +6,10 @@ Trades are the market trade set (see ``ohlcforge.operators.dedup``), signed by t
 
 Imbalance and runs bars reset their totals whenever a bar closes, so where one bar ends depends on
 where the previous one ended. Signs are -1, 0 or 1, so a tick imbalance bar closes with the running
-total of signs exactly on a multiple of the threshold; those bars are plain running totals. The
-other bars carry a real-valued or history-
-dependent state; their scan streams each market's trades in tick order through a numpy kernel
-(an iterator ``applyInPandas`` over a sorted, spillable partition), holding only the open bar.
+total of signs exactly on a multiple of the threshold; those bars are plain running totals. Dollar
+imbalance and runs bars carry real-valued totals: chunks of a market are scanned side by side and fitted together
+(``label_in_chunks``). The threshold of adaptive bars depends on all earlier bars, so each market is one stream
+through a numpy kernel (an iterator ``applyInPandas`` over a sorted, spillable partition), which holds only the open bar.
 Cleaning, signing and the roll-up of labelled trades into bars run as ordinary Spark stages.
 Calibrated dollar bars need no reset and run fully as Spark running totals.
 """
@@ -20,10 +20,10 @@ from typing import Iterator
 
 import pandas as pd
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ohlcforge.functions.columns import MEASURE_TYPE, exact_decimal, exact_sum, tick_order
+from ohlcforge.functions.columns import MEASURE_TYPE, exact_decimal, exact_sum, floor_div_long, tick_order
 from ohlcforge.operators import kernels
 from ohlcforge.operators.dedup import market_trades
 from ohlcforge.operators.ordering import DEFAULT_BLOCK_MS, count_changes, running_totals
@@ -58,26 +58,69 @@ def _label(signed: DataFrame, labeller, schema: str = _LABELLED_SCHEMA) -> DataF
     return in_tick_order(signed).groupBy(*MARKET).applyInPandas(labeller, schema)
 
 
-def imbalance_labeller(weight: str | None, threshold: float):
-    """Labeller for imbalance bars: signs weighted by 1 (``weight`` None) or by a column (null
+def imbalance_step(weight: str | None, threshold: float):
+    """Step for imbalance bars: signs weighted by 1 (``weight`` None) or by a column (null
     as 0); a bar closes when its absolute signed total reaches ``threshold``."""
-    label = kernels.stream_imbalance_bars
-
-    def labeller(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return label(batches, weight, threshold)
-
-    return labeller
+    step = kernels.imbalance_step
+    return lambda pdf, open_totals: step(pdf, weight, threshold, open_totals)
 
 
-def runs_labeller(weight: str | None, threshold: float):
-    """Labeller for runs bars: buyer- and seller-initiated totals (counts, or a column with null
+def runs_step(weight: str | None, threshold: float):
+    """Step for runs bars: buyer- and seller-initiated totals (counts, or a column with null
     as 0); a bar closes when the larger reaches ``threshold``."""
-    label = kernels.stream_runs_bars
-
-    def labeller(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return label(batches, weight, threshold)
-
-    return labeller
+    step = kernels.runs_step
+    return lambda pdf, open_totals: step(pdf, weight, threshold, open_totals)
+
+
+#: Trades of a market that one task scans.
+CHUNK_ROWS = 1_000_000
+
+
+def label_in_chunks(signed: DataFrame, step, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Add ``bar_no`` (from 0 per market) and ``closes`` (the trade that closes its bar) to signed trades, for bars
+    that start anew at every close. Each market is cut into chunks of ``chunk_rows`` trades that are scanned side by side.
+
+    What a chunk must know is the bar that is open before it. At first every chunk is taken to begin a bar.
+    Two scans that close a bar at the same trade agree from there on, so most chunks end as they would after any
+    beginning. Chunks after one that ended otherwise are scanned again, until all ends and beginnings
+    fit. By then the first chunk, the second, and so on are right, so that bars equal those of one scan
+    over the whole market. Markets of one chunk are scanned once. A bar that stays open over many whole chunks
+    costs a further round for each of them, so chunks should hold far more trades than a bar.
+    """
+    key = [*MARKET, "chunk"]
+    d = running_totals(signed, {}, partition_by=MARKET, position="_at")
+    d = d.withColumn("chunk", floor_div_long("_at", chunk_rows)).drop("_at").checkpoint()
+    label, end, entry = kernels.label_chunk, kernels.chunk_end, kernels.ENTRY
+
+    def labels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return label(batches, step)
+
+    def ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return end(batches, step, key)
+
+    def scan(chunks: DataFrame, function, schema: str) -> DataFrame:
+        rows = d.join(chunks.select(*key, *entry), key).repartition(*key).sortWithinPartitions(*key, "timestamp", "seq")
+        return rows.groupBy(*key).applyInPandas(function, schema)
+
+    # One row per chunk from here on.
+    in_order = Window.partitionBy(*MARKET).orderBy("chunk")
+    nothing = [F.lit(0.0).alias("open_a"), F.lit(0.0).alias("open_b"), F.lit(0).cast("bigint").alias("first_bar")]
+    chunks = d.select(*key).distinct().select(*key, *nothing, F.lead("chunk").over(in_order).isNotNull().alias("followed"))
+    chunks = chunks.checkpoint()
+    end_schema = "exchange string, symbol string, chunk bigint, end_a double, end_b double, closed bigint"
+    known, due = None, chunks.where("followed")
+    while not due.isEmpty():
+        found = scan(due, ends, end_schema)
+        known = (found if known is None else known.join(due, key, "left_anti").union(found)).checkpoint()
+        before = [F.coalesce(F.lag(c).over(in_order), F.lit(0.0)) for c in ("end_a", "end_b")]
+        bars = F.sum("closed").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        fitted = chunks.join(known, key, "left").select(
+            *key, before[0].alias("open_a"), before[1].alias("open_b"), F.coalesce(bars, F.lit(0)).alias("first_bar"),
+            "followed", F.col("open_a").alias("was_a"), F.col("open_b").alias("was_b"),
+        ).checkpoint()
+        due = fitted.where("followed and (open_a != was_a or open_b != was_b)")
+        chunks = fitted.drop("was_a", "was_b")
+    return scan(chunks, labels, _LABELLED_SCHEMA)
 
 
 def _bar_frame(labelled: DataFrame, *aggs: Column) -> DataFrame:
@@ -125,18 +168,22 @@ def tick_imbalance_bars(
     )
 
 
-def dollar_imbalance_bars(spark: SparkSession, folder: str, threshold: float = 250_000) -> DataFrame:
+def dollar_imbalance_bars(
+    spark: SparkSession, folder: str, threshold: float = 250_000, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
     """Dollar imbalance bars: a bar closes when signed traded value reaches 250,000 in size."""
-    lab = _label(signed_trades(spark, folder), imbalance_labeller("cost", threshold))
+    lab = label_in_chunks(signed_trades(spark, folder), imbalance_step("cost", threshold), chunk_rows)
     b = _bar_frame(lab, exact_sum("cost").alias("value"), _signed_sum("cost").cast("double").alias("imbalance"))
     return b.select(
         *MARKET, "bar_no", "first_ts", "last_ts", "open", "close", "value", "trades", "imbalance", "closed"
     )
 
 
-def tick_runs_bars(spark: SparkSession, folder: str, threshold: float = 50) -> DataFrame:
+def tick_runs_bars(
+    spark: SparkSession, folder: str, threshold: float = 50, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
     """Tick runs bars: a bar closes once its buyer- or seller-initiated trade count reaches 50."""
-    lab = _label(signed_trades(spark, folder), runs_labeller(None, threshold))
+    lab = label_in_chunks(signed_trades(spark, folder), runs_step(None, threshold), chunk_rows)
     b = _bar_frame(
         lab,
         F.count(F.when(F.col("sign") == 1, True)).alias("buys"),
@@ -147,9 +194,11 @@ def tick_runs_bars(spark: SparkSession, folder: str, threshold: float = 50) -> D
     )
 
 
-def dollar_runs_bars(spark: SparkSession, folder: str, threshold: float = 100_000) -> DataFrame:
+def dollar_runs_bars(
+    spark: SparkSession, folder: str, threshold: float = 100_000, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
     """Dollar runs bars: a bar closes once buyer- or seller-initiated value reaches 100,000."""
-    lab = _label(signed_trades(spark, folder), runs_labeller("cost", threshold))
+    lab = label_in_chunks(signed_trades(spark, folder), runs_step("cost", threshold), chunk_rows)
 
     def side_value(sign: int) -> Column:
         v = F.when(F.col("sign") == sign, F.coalesce(exact_decimal("cost", "decimal(38,18)"), F.lit(0)))

@@ -109,19 +109,21 @@ def test_tick_imbalance_bars(spark, sf001, signed_trades, block_ms):
     _check(got, expected, {"imbalance": lambda rs: sum(r.sign for r in rs)})
 
 
-def test_dollar_imbalance_bars(spark, sf001, signed_trades, batch_rows):
+@pytest.mark.parametrize("chunk_rows", [400, 1_000_000])
+def test_dollar_imbalance_bars(spark, sf001, signed_trades, chunk_rows):
     def closes(acc, row):
         acc["s"] = acc.get("s", 0.0) + row.sign * _cost(row)
         return abs(acc["s"]) >= 250_000
 
     expected = _sequential_bars(signed_trades, closes)
     _check(
-        ib.dollar_imbalance_bars(spark, sf001).collect(), expected,
+        ib.dollar_imbalance_bars(spark, sf001, chunk_rows=chunk_rows).collect(), expected,
         {"imbalance": lambda rs: sum(r.sign * _cost(r) for r in rs)},
     )
 
 
-def test_tick_runs_bars(spark, sf001, signed_trades, batch_rows):
+@pytest.mark.parametrize("chunk_rows", [400, 1_000_000])
+def test_tick_runs_bars(spark, sf001, signed_trades, chunk_rows):
     def closes(acc, row):
         acc["b"] = acc.get("b", 0) + (row.sign == 1)
         acc["s"] = acc.get("s", 0) + (row.sign == -1)
@@ -129,12 +131,13 @@ def test_tick_runs_bars(spark, sf001, signed_trades, batch_rows):
 
     expected = _sequential_bars(signed_trades, closes)
     _check(
-        ib.tick_runs_bars(spark, sf001).collect(), expected,
+        ib.tick_runs_bars(spark, sf001, chunk_rows=chunk_rows).collect(), expected,
         {"buys": lambda rs: sum(r.sign == 1 for r in rs), "sells": lambda rs: sum(r.sign == -1 for r in rs)},
     )
 
 
-def test_dollar_runs_bars(spark, sf001, signed_trades, batch_rows):
+@pytest.mark.parametrize("chunk_rows", [400, 1_000_000])
+def test_dollar_runs_bars(spark, sf001, signed_trades, chunk_rows):
     def closes(acc, row):
         acc["b"] = acc.get("b", 0.0) + (_cost(row) if row.sign == 1 else 0.0)
         acc["s"] = acc.get("s", 0.0) + (_cost(row) if row.sign == -1 else 0.0)
@@ -142,7 +145,7 @@ def test_dollar_runs_bars(spark, sf001, signed_trades, batch_rows):
 
     expected = _sequential_bars(signed_trades, closes)
     _check(
-        ib.dollar_runs_bars(spark, sf001).collect(), expected,
+        ib.dollar_runs_bars(spark, sf001, chunk_rows=chunk_rows).collect(), expected,
         {
             "buy_value": lambda rs: sum(_cost(r) for r in rs if r.sign == 1),
             "sell_value": lambda rs: sum(_cost(r) for r in rs if r.sign == -1),
@@ -175,10 +178,10 @@ def test_calibrated_dollar_bars(spark, data_root, scale):
 
 
 @pytest.mark.parametrize("threshold", [1, 3, 20])
-def test_tick_imbalance_matches_streamed_scan_on_odd_rows(spark, data_root, threshold):
+def test_tick_imbalance_matches_scanned_chunks_on_odd_rows(spark, data_root, threshold):
     signed = ib.signed_trades(spark, f"{data_root}/odd")
     totals = ib.tick_imbalance_labels(signed, threshold)
-    streamed = ib._label(signed, ib.imbalance_labeller(None, threshold))
+    streamed = ib.label_in_chunks(signed, ib.imbalance_step(None, threshold), 500)
     cols = [*ib.MARKET, "seq", "bar_no", "closes"]
     got = sorted(tuple(r) for r in totals.select(*cols).collect())
     want = sorted(tuple(r) for r in streamed.select(*cols).collect())
