@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ohlcforge.llm.encoding import default_tokenizer, encode
+from ohlcforge.llm.staging import stage
+from ohlcforge.llm.words import sliced
 from ohlcforge.sources.tables import table
 
 #: Lengths per block of the suffix sums.
@@ -26,7 +28,7 @@ def count_lengths(texts: DataFrame, tokenizer: str, column: str = "text") -> Dat
     tokens; repeated rows count each time; an empty table gives no rows."""
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, 0):
             found, n = np.unique(np.diff(encode(batch.column(0), tokenizer).first), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["n_tokens", "n_docs"])
 
@@ -77,4 +79,6 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 
 def document_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """The histogram of ``documents`` in tokens, with the totals for a limit at each length."""
-    return context_limits(count_lengths(table(spark, folder, "documents"), default_tokenizer()))
+    # The totals read the histogram twice; written first, it costs one encoding of the texts.
+    histogram = stage(count_lengths(table(spark, folder, "documents"), default_tokenizer()), "length-histogram")
+    return context_limits(histogram)
