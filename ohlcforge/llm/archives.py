@@ -35,6 +35,8 @@ from ohlcforge.sources.tables import table
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 #: Compressed bytes after which a task begins another file.
 FILE_BYTES = 64_000_000
+#: Compressed bytes of records that one task reads, if there is enough for all of Spark's cores.
+READ_BYTES = 128_000_000
 
 
 def payload_digest(payload: bytes) -> str:
@@ -241,7 +243,11 @@ def read_records(index: DataFrame) -> DataFrame:
                     rows.append(_parse(file.read(wanted["length"])))
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return index.repartitionByRange("path", "start").sortWithinPartitions("path", "start").mapInArrow(
+    # Index rows are tiny, so the number of tasks follows from the records that they stand for.
+    index = stage(index, "archive-index")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, size // READ_BYTES + 1)
+    return index.repartitionByRange(tasks, "path", "start").sortWithinPartitions("path", "start").mapInArrow(
         read,
         "page string, url string, record_type string, payload_bytes long, payload_digest string, refers_to string, "
         "payload binary",
