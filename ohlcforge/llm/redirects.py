@@ -106,7 +106,7 @@ def judge_urls(
     ``links`` (url, target) and common spellings make: allow if a rule allows any address of the
     group, block if a rule blocks any, otherwise ``default``. Null urls and urls without a host
     have an empty host and path and get ``default``. Repeated rows stay; columns of ``pages`` named
-    like a result are replaced.
+    like a result are replaced, all other names are free.
     """
     results = ["host", "path", "rule", "verdict"]
     pages = pages.drop(*results)
@@ -126,14 +126,20 @@ def judge_urls(
 
     # "allow" comes before "block", so the smallest verdict gives it precedence.
     ruled = with_group(ruled.groupBy("node").agg(F.min("verdict").alias("verdict")))
-    inherited = ruled.groupBy("group").agg(F.min("verdict").alias("_inherited"))
+    inherited = ruled.groupBy("group").agg(F.min("verdict").alias("inherited"))
+    # Urls without a host belong to no group. Keys of their own keep them from meeting in one task.
+    own = F.concat(F.lit("/"), F.monotonically_increasing_id())
     judged = pages.select(
-        "*", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), key.alias("node")
+        F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("row"),
+        url_host(F.col("url")).alias("host"),
+        url_path(F.col("url")).alias("path"),
+        F.xxhash64(F.coalesce(spelling(F.col("url")), own)).alias("node"),
     )
-    judged = judged.withColumn("_found", matching_rule(F.col("host"), F.col("path"), rules))
+    judged = judged.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     judged = with_group(judged).join(inherited, "group", "left")
-    verdict = F.coalesce(F.col("_found.verdict"), F.when(F.col("host") != "", F.col("_inherited")), F.lit(default))
-    return judged.select(*pages.columns, "host", "path", F.col("_found.rule").alias("rule"), verdict.alias("verdict"))
+    verdict = F.coalesce(F.col("found.verdict"), F.when(F.col("host") != "", F.col("inherited")), F.lit(default))
+    kept = [F.col(f"row.`{c}`") for c in pages.columns]
+    return judged.select(*kept, "host", "path", F.col("found.rule").alias("rule"), verdict.alias("verdict"))
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
