@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from ohlcforge.llm.words import ALPHANUMERIC, find_words, ranges
+from ohlcforge.llm.words import ALPHANUMERIC, find_words, ranges, sliced
 from ohlcforge.sources.tables import table
 
 WINDOW = 13
@@ -32,12 +32,14 @@ _PASSAGES = "n_words long, spans array<struct<first: long, end: long>>, items ar
 
 class TestSuffixes(NamedTuple):
     """The windows of one block of items. ``vocabulary`` is sorted; window i is ``keys[i]``, has
-    ``lengths[i]`` words and lies in the items ``owners[first[i]:first[i + 1]]``."""
+    ``lengths[i]`` words and lies in the items ``owners[first[i]:first[i + 1]]``, at the ``places``
+    there. Successive windows of an item have successive places."""
 
     vocabulary: np.ndarray
     keys: np.ndarray
     lengths: np.ndarray
     owners: np.ndarray
+    places: np.ndarray
     first: np.ndarray
     items: list
 
@@ -70,10 +72,11 @@ def test_suffixes(items: list, texts: pa.Array, window: int) -> TestSuffixes | N
     columns[np.arange(window) >= lengths[:, None]] = 0
     keys = _keys(columns.ravel(), np.arange(len(at)) * window, window)
     keys, which = np.unique(keys, return_inverse=True)
-    pairs = np.unique(np.stack([which, owner], axis=1), axis=0)
+    order = np.argsort(which, kind="stable")
+    first = np.searchsorted(which[order], np.arange(len(keys) + 1))
     size = np.zeros(len(keys), np.int64)
     size[which] = lengths
-    return TestSuffixes(vocabulary, keys, size, pairs[:, 1], np.searchsorted(pairs[:, 0], np.arange(len(keys) + 1)), items)
+    return TestSuffixes(vocabulary, keys, size, owner[order], (at + owner)[order], first, items)
 
 
 def _matches(numbers: np.ndarray, tests: TestSuffixes, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,14 +126,14 @@ def _search(texts: pa.Array, tests: TestSuffixes, window: int) -> Iterator[dict]
 
 
 def _longest(start: np.ndarray, test: np.ndarray, tests: TestSuffixes) -> int:
-    """Words in the longest passage of which every window comes from the same item."""
-    best, runs = 0, {}
+    """Words in the longest passage that an item holds verbatim. ``start`` is in order."""
+    best, last, before, runs = 0, -2, {}, {}
     for at, window in zip(start.tolist(), test.tolist(), strict=True):
-        for item in tests.owners[tests.first[window] : tests.first[window + 1]].tolist():
-            before, run = runs.get(item, (-2, 0))
-            run = run if before == at else run + 1 if before == at - 1 else 1
-            runs[item] = (at, run)
-            best = max(best, run - 1 + int(tests.lengths[window]))
+        if at != last:
+            before, runs, last = runs if at == last + 1 else {}, {}, at
+        for place in tests.places[tests.first[window] : tests.first[window + 1]].tolist():
+            runs[place] = before.get(place - 1, 0) + 1
+            best = max(best, runs[place] - 1 + int(tests.lengths[window]))
     return best
 
 
@@ -161,7 +164,8 @@ def find_passages(
 
     A hit is a run of ``window`` words from an item, or all words of a shorter item. The struct has
     ``n_words``, ``spans`` (first word and end of the places that hits cover, merged), ``items``
-    (string ids of items with hits, each once) and ``longest`` (words in the longest passage of which every run comes from one item).
+    (string ids of items with hits, each once) and ``longest`` (words in
+    the longest passage that an item holds verbatim, of those with a hit).
     Words ignore the case of A-Z. Null and empty texts have no words and no hits; an item without an
     id counts in spans only. Repeated rows stay. A column named like ``into`` is replaced.
 
@@ -215,7 +219,7 @@ def _add_hits(docs: DataFrame, tests, window: int, text_column: str, name: str)
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, place):
             texts = batch.column(place)
             if tests is None:
                 counts = np.diff(find_words(texts, ALPHANUMERIC).first).tolist()
@@ -226,7 +230,7 @@ def _add_hits(docs: DataFrame, tests, window: int, text_column: str, name: str)
                 {
                     "n_words": x["words"],
                     "spans": [{"first": a, "end": b} for a, b in x["spans"]],
-                    "items": [i for i in x["items"] if i is not None],
+                    "items": [i for i in dict.fromkeys(x["items"]) if i is not None],
                     "longest": x["longest"],
                 }
                 for x in found
