@@ -7,8 +7,8 @@ one more class, in which a word's probability follows its count plus one.
 The classes of the most frequent words are found by exchange: each word in turn moves to the class
 where the frequent words before it predict the classes best. Every further word then joins the class
 that the classes before it predict best. All counts come from every training text. What the exchange
-and the tasks hold is bounded by ``clustered`` and ``contexts``; the counts and classes of further
-words stay distributed and are joined to the texts.
+holds is bounded by ``clustered`` and ``contexts``. Tasks get the counts and classes of the ``listed``
+most frequent words; those of further words stay distributed and are joined to the texts.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ class ClassModel(NamedTuple):
     """``words`` is sorted and holds the most frequent ones, with each word's class and log10 of its
     count and probability in it. ``steps[a, b]`` is log10 of the chance that class b follows class a,
     ``sizes[a]`` of what counts in class a are divided by; the last class is that of words without
-    their own. ``others`` (word, n, class) covers every word not in ``words``."""
+    their own. ``others`` (word, n, class) covers every word not in ``words``, and may cover more."""
 
     words: np.ndarray
     classes: np.ndarray
@@ -199,12 +199,14 @@ def train(
     clustered: int = 16_384,
     contexts: int = 128,
     min_count: int = 5,
+    listed: int = 262_144,
     sweeps: int = 4,
     smoothing: float = 0.5,
 ) -> ClassModel:
     """A model of the first column of ``texts``. Words found ``min_count`` times or more get a
     class; those of the ``clustered`` most frequent ones are found first and decide about the others.
-    Null is an empty text."""
+    Of these, the ``listed`` most frequent ones are sent to all tasks too, 28 bytes each, so that fewer
+    words of the texts need a join. Null is an empty text."""
     counts = stage(_count_words(texts), "word-counts")
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # The end of a text is always among them, so that the class before a text's first word is known.
@@ -234,11 +236,18 @@ def train(
     within[n_classes] += n_words - k - others.where("class is not null").count() + 1
     steps += smoothing
     sizes = np.log10(np.maximum(within, 1))
+
+    more = others.where("class is not null").orderBy(F.desc("n"), "word").limit(listed).toArrow()
+    words = np.concatenate([words, more["word"].to_numpy().view(np.uint64)])
+    n = np.concatenate([n[order], more["n"].to_numpy()])
+    classes = np.concatenate([classes[:k], more["class"].to_numpy()])
+    order = np.argsort(words)
+    words, n, classes = words[order], n[order], classes[order]
     return ClassModel(
         words,
-        classes,
-        np.append(np.log10(n[order] + 1), 0.0),
-        np.append(np.log10(n[order]) - sizes[classes[:k]], 0.0),
+        np.append(classes, n_classes),
+        np.append(np.log10(n + 1), 0.0),
+        np.append(np.log10(n) - sizes[classes], 0.0),
         np.log10(steps / steps.sum(axis=1, keepdims=True)),
         sizes,
         int(n_tokens),

@@ -168,11 +168,12 @@ def test_class_model_beats_word_counts_on_held_out_text(spark, sf001, empty):
     assert sorted((r.n_tokens, r.n_known) for r in scored.collect()) == [(1, 0), (3, 0)]
 
 
-def test_every_repeated_word_has_a_class(spark):
-    """However few words the exchange takes, a text's probability is that of a plain class model."""
+@pytest.mark.parametrize("listed", [0, 2, 100])
+def test_every_repeated_word_has_a_class(spark, listed):
+    """However few words the exchange takes and tasks get, a text's probability is that of a plain class model."""
     texts = [f"the {a} {b} the {a} now" for a in ("cat", "dog", "cow") for b in ("sat", "ran", "ate")] * 2 + ["once"]
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string").repartition(3)
-    model = class_ngrams.train(frame.select("text"), n_classes=3, clustered=4, contexts=2)
+    model = class_ngrams.train(frame.select("text"), n_classes=3, clustered=4, contexts=2, listed=listed)
     kinds = {r.word: (r.n, r["class"]) for r in model.others.collect()}
     assert sorted(n for n, kind in kinds.values() if kind is not None) == [6, 6, 6, 12, 12]
     assert [n for n, kind in kinds.values() if kind is None] == [1]
