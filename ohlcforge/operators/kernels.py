@@ -22,6 +22,28 @@ def ewma_variance(pdf: pd.DataFrame, decay: float, value: str, out: str) -> pd.D
     return pdf.assign(**{out: np.sqrt(variance.to_numpy())})
 
 
+def smoothed_indicators(pdf: pd.DataFrame, period: int = 14) -> pd.DataFrame:
+    """Add rsi, atr, macd and macd_signal to one market's bars (high, low, close), in ``bin`` order.
+
+    Rises, falls and true ranges start with the second bar. Their smoothed value is the mean of the
+    first ``period`` of them, then moves 1/``period`` of the way to each further one.
+    """
+    pdf = pdf.sort_values("bin", ignore_index=True)
+    close, before = pdf["close"], pdf["close"].shift()
+
+    def smoothed(values: pd.Series) -> pd.Series:
+        start = values[1 : period + 1].mean() if len(values) > period else np.nan
+        values = values.where(values.index > period, start)[period:]
+        return values.ewm(alpha=1 / period, adjust=False).mean().reindex(pdf.index)
+
+    up, down = smoothed((close - before).clip(lower=0)), smoothed((before - close).clip(lower=0))
+    moved = (up + down).where(up + down > 0)
+    spread = np.maximum(pdf["high"], before) - np.minimum(pdf["low"], before)
+    macd = close.ewm(span=12, adjust=False).mean() - close.ewm(span=26, adjust=False).mean()
+    signal = macd.ewm(span=9, adjust=False).mean()
+    return pdf.assign(rsi=100 * up / moved, atr=smoothed(spread), macd=macd, macd_signal=signal)
+
+
 def _first_close(totals_from, n: int, start: int) -> int:
     """First index j >= start whose running totals since ``start`` close a bar, or -1.
 
