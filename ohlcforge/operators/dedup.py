@@ -8,6 +8,8 @@ per task before anything is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,12 +42,13 @@ def trade_key() -> F.Column:
     )
 
 
-def one_per_trade(df: DataFrame) -> DataFrame:
+def one_per_trade(df: DataFrame, first_by: Sequence[str] = ("seq",)) -> DataFrame:
     """One row per trade: copies collapse to one record, and of records sharing a non-null
-    (exchange, trade_id, normalised symbol) the one with the smallest ``seq`` is kept, unchanged."""
+    (exchange, trade_id, normalised symbol) the one that comes first by ``first_by``, by default the
+    one with the smallest ``seq``, is kept, unchanged."""
     cols = df.columns
     kept = df.groupBy(trade_key().alias("_k")).agg(
-        F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("seq")).alias("_r")
+        F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(*first_by)).alias("_r")
     )
     return kept.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
