@@ -8,7 +8,9 @@ leave about log(n) levels and every key is rewritten once per level.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,63 +78,72 @@ def add_batch(runs: LineRuns, keys: DataFrame, fan_out: int = FAN_OUT) -> LineRu
     return replace(runs, levels=(*levels, (run,)))
 
 
-def drop_shared_lines(
-    docs: DataFrame,
-    keys: DataFrame,
-    runs: LineRuns,
-    min_docs: int,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    report: str | None = None,
-) -> DataFrame:
-    """``docs`` without the lines whose key the runs know from ``min_docs`` documents or more; the
-    largest id that holds a key keeps its lines.
+def common_lines(spark: SparkSession, runs: LineRuns, min_docs: int) -> DataFrame:
+    """(key_a, key_b, last_doc) of the keys that the runs know from ``min_docs`` documents or more. The list
+    is written first, so that Spark knows its size: lines are compared with a short one where they lie,
+    however often one of them occurs, and only a long one makes them move."""
+    common = _merged(runs.read(spark)).where(F.col("n_docs") >= min_docs)
+    return stage(common.select(*_KEY, "last_doc"), "common-lines")
+
 
-    ``keys`` are the ``shared_line_keys`` of the same rows. Texts without such lines stay as they
-    are, null included; a text of which no line is left is empty. Repeated rows are one document
-    and stay repeated. ``report`` names an added column for the number of dropped lines.
+def judge_batches(batches: Iterable[DataFrame], min_docs: int) -> tuple[LineRuns, DataFrame]:
+    """Take in ``shared_line_keys`` batch by batch, those with the largest ids first, and return the runs
+    and the lines to drop: all whose key ``min_docs`` documents hold, but for the largest id.
+
+    Each batch is compared with the runs before it. Lines already known as common go at once; only the
+    others enter the runs, and wait for what later batches hold.
     """
-    known = runs.read(docs.sparkSession)
-    if known is None:
-        return docs if report is None else docs.withColumn(report, F.lit(0).cast("long"))
-    common = _merged(known).where(F.col("n_docs") >= min_docs).select(*_KEY, "last_doc")
-    dropped = keys.join(common, _KEY).where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
-    dropped = dropped.groupBy("doc_id", "text_key").agg(F.collect_set("position").alias("positions"))
-    dropped = dropped.select(
-        F.col("doc_id").alias("_line_doc"), F.col("text_key").alias("_line_text"), F.col("positions").alias("_line_drop")
-    )
-    joined = docs.join(
-        dropped,
-        docs[id_column].eqNullSafe(dropped["_line_doc"]) & (F.xxhash64(docs[text_column]) == dropped["_line_text"]),
-        "left",
-    )
+    runs, dropped, waiting = LineRuns(), [], []
+    for keys in batches:
+        if runs.levels:
+            common = common_lines(keys.sparkSession, runs, min_docs)
+            dropped.append(keys.join(common, _KEY, "left_semi"))
+            keys = keys.join(common, _KEY, "left_anti")
+        runs = add_batch(runs, keys)
+        waiting.append(keys)
+    common = common_lines(keys.sparkSession, runs, min_docs)
+    late = reduce(DataFrame.unionByName, waiting).join(common, _KEY)
+    late = late.where(~F.col("doc_id").eqNullSafe(F.col("last_doc"))).drop("last_doc")
+    return runs, reduce(DataFrame.unionByName, dropped, late)
+
+
+def remove_lines(
+    docs: DataFrame, lines: DataFrame, id_column: str = "doc_id", text_column: str = "text", report: str | None = None
+) -> DataFrame:
+    """``docs`` without the given ``lines`` (doc_id, text_key, position). Other texts stay as they are,
+    null included; a text of which no line is left is empty. Repeated rows are one document and stay
+    repeated. ``report`` names an added column for the number of dropped lines."""
+    gone = lines.groupBy("doc_id", "text_key").agg(F.collect_set("position").alias("positions"))
+    # Written for its size too: texts only move if the list is long.
+    gone = stage(gone, "dropped-lines")
+    same = docs[id_column].eqNullSafe(gone["doc_id"]) & (F.xxhash64(docs[text_column]) == gone["text_key"])
 
     def kept(lines: Column) -> Column:
-        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_line_drop"))
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone["positions"])
         return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
 
     text = F.transform(F.array(F.split(docs[text_column], "\n")), kept)[0]
-    text = F.when(F.col("_line_drop").isNull(), docs[text_column]).otherwise(text)
+    text = F.when(gone["positions"].isNull(), docs[text_column]).otherwise(text)
     columns = [text.alias(c) if c == text_column else docs[c] for c in docs.columns if c != report]
     if report is not None:
-        columns.append(F.coalesce(F.size("_line_drop"), F.lit(0)).cast("long").alias(report))
-    return joined.select(*columns)
+        columns.append(F.coalesce(F.size(gone["positions"]), F.lit(0)).cast("long").alias(report))
+    return docs.join(gone, same, "left").select(*columns)
 
 
 def dedup_lines(
     docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 4, report: str | None = None
 ) -> DataFrame:
-    """Drop shared lines from a whole table with columns doc_id and text, taken in as ``batches``
-    of rising ids. Rules are those of ``drop_shared_lines``; an empty table stays empty."""
+    """Drop shared lines from a whole table with columns doc_id and text, taken in as ``batches`` of
+    falling ids. Rules are those of ``judge_batches`` and ``remove_lines``; an empty table stays empty.
+    Rows without an id count as one document with the smallest id."""
     ids = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
+    if ids.low is None:
+        return docs if report is None else docs.withColumn(report, F.lit(0).cast("long"))
     keys = stage(shared_line_keys(docs, min_chars), "line-keys")
-    runs = LineRuns()
-    if ids.low is not None:
-        size = (ids.high - ids.low) // batches + 1
-        batch = F.coalesce(F.floor((F.col("doc_id") - ids.low) / size), F.lit(0))
-        for at in range(batches):
-            runs = add_batch(runs, keys.where(batch == at))
-    return drop_shared_lines(docs, keys, runs, min_docs, report=report)
+    size = (ids.high - ids.low) // batches + 1
+    batch = F.coalesce(F.floor((F.col("doc_id") - ids.low) / size), F.lit(0))
+    _, lines = judge_batches([keys.where(batch == at) for at in reversed(range(batches))], min_docs)
+    return remove_lines(docs, lines, report=report)
 
 
 def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:

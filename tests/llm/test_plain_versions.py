@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from ohlcforge.llm import archives, redirects, suffix_search
+from ohlcforge.llm import archives, line_runs, redirects, suffix_search
 
 
 def _passages(text: str | None, items: list[tuple], window: int) -> tuple:
@@ -85,3 +85,34 @@ def test_archived_records_of_random_pages(spark, tmp_path):
         assert (r.record_type, r.refers_to) == (("response", None) if holder == i else ("revisit", str(holder)))
         assert r.payload == (payload if holder == i else None)
     assert not found
+
+
+@pytest.mark.parametrize("batches", [1, 3, 7])
+def test_shared_lines_of_random_texts(spark, batches):
+    """Some lines are in most documents, some reach the limit only with the last batch. Other columns may have any name."""
+    rng = random.Random(batches)
+    lines = ["", "short", *(f"line number {i} is long enough" for i in range(40))]
+    weights = [3, 3, *(30 / (i + 1) for i in range(40))]
+    rows = [(i, "\n".join(rng.choices(lines, weights, k=rng.randint(1, 9)))) for i in range(-20, 60)]
+    rows += [rows[3], (61, None), (None, lines[2]), (None, f"{lines[2].upper()} \n{lines[3]}")]
+    holders: dict[str, set] = {}
+    for i, text in rows:
+        for line in (text or "").split("\n"):
+            holders.setdefault(line.strip().lower(), set()).add(i)
+
+    def kept(i: int | None, text: str | None) -> str | None:
+        if text is None:
+            return None
+
+        def stays(line: str) -> bool:
+            of = holders[line.strip().lower()]
+            return len(line.strip()) < 20 or len(of) < 5 or i == max(x for x in of if x is not None)
+
+        return "\n".join(line for line in text.split("\n") if stays(line))
+
+    frame = spark.createDataFrame([(i, text, 1, 2) for i, text in rows], "doc_id long, text string, positions int, last_doc int")
+    found = line_runs.dedup_lines(frame, min_chars=20, batches=batches)
+    assert found.columns == frame.columns
+    expected = [(i, kept(i, text)) for i, text in rows]
+    assert sorted(((r.doc_id, r.text) for r in found.collect()), key=str) == sorted(expected, key=str)
+    assert sum(a != b for a, b in zip(expected, rows)) > 20
