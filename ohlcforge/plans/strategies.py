@@ -1,4 +1,4 @@
-"""Trading research on hourly candles: chart indicators, exits by barriers, walk-forward tests and a market index.
+"""Trading research on hourly candles: chart indicators, exits by barriers, walk-forward tests, forecasts and an index.
 
 Windows by market run over hourly candles, whose number the time span bounds. Single trades are only looked at
 where a candle can't answer: the first trade that leaves a price range is searched by hour, then by minute, then by trade.
@@ -157,6 +157,37 @@ def walk_forward_backtest(spark: SparkSession, folder: str, first_day: date = da
     return walk_forward(closes(clean_trades(spark, folder), MS_PER_HOUR), first_day)
 
 
+# ------------------------------------------------------------------ forecast of price moves
+
+
+def forecast_moves(bars: DataFrame, first_day: date, history: int = 24, groups: int = 20) -> DataFrame:
+    """(exchange, symbol, bin, forecast, actual) for hourly closes from ``first_day`` on: the size of the log return
+    since the previous close, and what was expected of it before the hour began.
+
+    What is known by then is how far the price moved in the last ``history`` bars and how long ago the last close is. A
+    move over n hours is taken to be the square root of n times as large as one over a single hour. Earlier bars are
+    divided into ``groups`` by this expectation; a forecast is the median of what followed in its group, which has the
+    least absolute error. Without earlier bars, 0 is forecast."""
+    first = _first_hour(first_day)
+    d = with_log_returns(bars).where("log_return is not null").withColumn("actual", F.abs("log_return"))
+    hours = F.sqrt(F.col("bin") - F.col("prev_bin"))
+    d = d.withColumn("pace", F.avg(F.col("actual") / hours).over(_by_market().rowsBetween(-history, -1)) * hours)
+    earlier = d.where(F.col("bin") < first)
+    edges, overall = earlier.agg(
+        F.percentile_approx("pace", [i / groups for i in range(1, groups)], 10_000), F.percentile_approx("actual", 0.5, 10_000)
+    ).first()
+    # Markets without a past form a group of their own, before the first.
+    group = F.when(F.col("pace").isNull(), -1).otherwise(sum((F.col("pace") > e).cast("int") for e in edges or [0.0]))
+    known = earlier.groupBy(group.alias("group")).agg(F.percentile_approx("actual", 0.5, 10_000).alias("median"))
+    d = d.where(F.col("bin") >= first).withColumn("group", group).join(known, "group", "left")
+    return d.select(*MARKET, "bin", F.coalesce("median", F.lit(overall or 0.0)).alias("forecast"), "actual")
+
+
+def volatility_forecast(spark: SparkSession, folder: str, first_day: date = date(2026, 3, 22)) -> DataFrame:
+    """The size of each market's next hourly price move, forecast from trades before ``first_day`` and the bars so far."""
+    return forecast_moves(closes(clean_trades(spark, folder), MS_PER_HOUR), first_day)
+
+
 # ------------------------------------------------------------------ index of the most traded markets
 
 

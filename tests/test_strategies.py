@@ -112,3 +112,26 @@ def test_index_equals_a_walk_through_the_days(spark, data_root, scale):
     got = {r.bin: (r.level, r.members) for r in strategies.top_market_index(spark, folder).collect()}
     assert got == expected
     assert max(n for _, n in got.values()) > 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecasts_beat_the_median_and_see_no_later_bars(spark, data_root, scale):
+    folder, first = f"{data_root}/{scale}", strategies._first_hour(date(2026, 3, 22))
+    bars = strategies.closes(strategies.clean_trades(spark, folder), strategies.MS_PER_HOUR).persist()
+    found = strategies.forecast_moves(bars, date(2026, 3, 22)).toPandas()
+    moves = strategies.with_log_returns(bars).where("log_return is not null").toPandas()
+    assert len(found) == (moves["bin"] >= first).sum() > 1000
+    usual = moves[moves["bin"] < first]["log_return"].abs().median()
+    assert (found["forecast"] - found["actual"]).abs().mean() < 0.98 * (usual - found["actual"]).abs().mean()
+    # Closes from some hour on are made up; forecasts up to that hour stay.
+    changed = bars.withColumn("close", strategies.F.expr(f"if(bin >= {first + 50}, close * (1 + bin % 7), close)"))
+    again = strategies.forecast_moves(changed, date(2026, 3, 22)).toPandas()
+    key = ["exchange", "symbol", "bin"]
+    both = found.merge(again, on=key)
+    both = both[both["bin"] <= first + 50]
+    assert len(both) and (both["forecast_x"] == both["forecast_y"]).all()
+
+
+def test_forecast_without_a_past(spark):
+    bars = spark.createDataFrame([("x", "A", 10**6, 1.0), ("x", "A", 10**6 + 1, 2.0)], "exchange string, symbol string, bin long, close double")
+    assert [r.forecast for r in strategies.forecast_moves(bars, date(2026, 3, 22)).collect()] == [0.0]
