@@ -42,7 +42,7 @@ _SLICE = 1 << 22
 
 
 def _join_keys(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
-    """Key of the phrase that is ``prefix`` without its last and ``suffix`` without its first word."""
+    """Key of the phrase that is ``prefix`` without its last and ``suffix`` without its first word. Their order counts."""
     return mix(prefix * np.uint64(0x9E3779B97F4A7C15) + suffix)
 
 
@@ -52,7 +52,8 @@ def _keyed_words(part: pa.RecordBatch) -> tuple:
     words = find_words(part.column(1), _WORD)
     text = np.repeat(np.arange(len(part)), np.diff(words.first))
     lang, edges = text_bytes(part.column(0))
-    keys = mix(words.hashes + span_hashes(lang, edges[:-1], edges[1:], fold=False)[text])
+    # Not a plain sum: the word "de" of an "en" text is not the word "en" of a "de" text.
+    keys = _join_keys(span_hashes(lang, edges[:-1], edges[1:], fold=False)[text], words.hashes)
     piece = np.searchsorted(np.flatnonzero(_BREAK[words.data]), words.starts)
     return words, text, keys, (text[1:] == text[:-1]) & (piece[1:] == piece[:-1])
 

@@ -58,5 +58,12 @@ def test_equals_plain_counts(spark, rows, min_count, max_words, top, bits):
     assert got == plain(rows, min_count, max_words, top)
 
 
+def test_words_that_are_names_of_languages(spark):
+    # "und" in a "de" text and "de" in a text without a language are two words.
+    rows = [("de", "und und en en"), (None, "de de de en"), ("en", "de de und und"), ("und", "und de en")] * 3
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    assert sorted(tuple(r) for r in collocations(docs, 3, 4, 100, 15).collect()) == plain(rows, 3, 4, 100)
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).isEmpty()
