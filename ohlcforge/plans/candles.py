@@ -13,7 +13,6 @@ from ohlcforge.functions.columns import (
     floor_div_long,
     is_positive_number,
     market_symbol,
-    tick_order,
     triangular,
 )
 from ohlcforge.operators.bars import win_flag
@@ -28,6 +27,8 @@ MARKET = ["exchange", "symbol"]
 
 #: Bar units of the store and their sizes.
 STORE_UNITS = {"milliseconds": MS_PER_HOUR, "tick": 10_000, "volume": 100_000, "dollar": 10_000}
+#: About how many trades one task orders and sums up.
+TASK_TRADES = 100_000
 
 
 def _total(measure: str) -> Column:
@@ -43,8 +44,20 @@ def rejected_trades(records: DataFrame) -> DataFrame:
 
 def store_candles(ticks: DataFrame) -> DataFrame:
     """Bars of all ``STORE_UNITS`` for each market, from one ordering of the clean ``ticks``. ``value`` and ``volume``
-    stay decimals, so that they add up to the same total in every unit."""
-    d = running_totals(ticks, {"_volume": F.col("amount"), "_value": F.col("cost")}, partition_by=MARKET, position="_tick")
+    stay decimals, so that they add up to the same total in every unit.
+
+    The number of tasks follows the number of ticks, which are counted first, so that a task's memory does not grow with
+    them. First and last prices go by position, a plain number, so that bars are summed up by hashing and not by sorting
+    each tick once per unit.
+    """
+    d = running_totals(
+        ticks,
+        {"_volume": F.col("amount"), "_value": F.col("cost")},
+        partition_by=MARKET,
+        position="_tick",
+        block_ms=MS_PER_HOUR,
+        tasks=ticks.sparkSession.sparkContext.defaultParallelism + ticks.count() // TASK_TRADES,
+    )
     reached = {
         "milliseconds": (F.col("timestamp"), "long"),
         "tick": (triangular("_tick"), "whole"),
@@ -52,12 +65,12 @@ def store_candles(ticks: DataFrame) -> DataFrame:
         "dollar": (F.col("_value"), "measure"),
     }
     bins = [F.struct(F.lit(u).alias("unit"), floor_div(x, STORE_UNITS[u], kind).alias("bin")) for u, (x, kind) in reached.items()]
-    d = d.select(*MARKET, "timestamp", "seq", "price", "amount", "cost", F.inline(F.array(*bins)))
+    d = d.select(*MARKET, "_tick", "price", "amount", "cost", F.inline(F.array(*bins)))
     bars = d.groupBy(*MARKET, "unit", "bin").agg(
-        F.min_by("price", tick_order()).alias("open"),
+        F.min_by("price", "_tick").alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max_by("price", tick_order()).alias("close"),
+        F.max_by("price", "_tick").alias("close"),
         _total("cost").alias("value"),
         _total("amount").alias("volume"),
     )

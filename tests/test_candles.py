@@ -1,5 +1,7 @@
 """The candle store, candle states and requested bars with average prices, against DuckDB statements."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,3 +36,20 @@ def test_store_keeps_rejected_records_and_stays_the_same(spark, data_root, tmp_p
     # Every unit holds the same trades.
     totals = spark.read.parquet(f"{out}/candles").groupBy("exchange", "symbol", "unit").agg(F.sum("volume").alias("v"), F.sum("value").alias("c"))
     assert totals.groupBy("exchange", "symbol").agg(F.count_distinct("v", "c").alias("n")).where("n > 1").isEmpty()
+
+
+def test_a_task_of_the_store_does_not_grow_with_the_ticks(spark, capsys, monkeypatch):
+    monkeypatch.setattr(candles, "TASK_TRADES", 100)
+    tasks = []
+    for n in (1_000, 3_000):
+        ticks = spark.range(n).selectExpr(
+            "id AS seq", "'x' AS exchange", "'A/B' AS symbol", "id * 60000 AS timestamp", "1D + id % 7 AS price", "2D AS amount", "3D AS cost"
+        )
+        bars = candles.store_candles(ticks)
+        bars.explain()
+        plan = capsys.readouterr().out
+        # Sorting each tick once per unit is what takes most memory.
+        assert "SortAggregate" not in plan
+        tasks.append(int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]))
+        assert {r.unit: r.volume for r in bars.groupBy("unit").agg(F.sum("volume").alias("volume")).collect()} == dict.fromkeys(candles.STORE_UNITS, 2 * n)
+    assert tasks[1] - tasks[0] == 20

@@ -110,3 +110,11 @@ def test_marks_and_changes_any_block_size(spark, monkeypatch, block_ms):
             before, last, n = v, v if v is not None else last, n + changed
     have = got.select("market", "seq", "rise", "n", "changed").orderBy("market", "seq").collect()
     assert [tuple(r) for r in have] == want
+
+
+def test_running_totals_deal_blocks_over_the_tasks_asked_for(spark):
+    rows = spark.range(4_000).selectExpr("id AS seq", "id * 10 AS timestamp", "1.5D AS amount")
+    d = running_totals(rows, {"total": F.col("amount")}, block_ms=100, tasks=40).withColumn("task", F.spark_partition_id())
+    got = d.toPandas().sort_values("seq")
+    assert (got.tick == got.seq).all() and (got.total.astype(float) == 1.5 * (got.seq + 1)).all()
+    assert got.task.nunique() > 30 and got.task.value_counts().max() < 400
